@@ -1,0 +1,27 @@
+"""Join helpers: size-checked broadcasts and scalar lookups."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Catalog tables (departments, positions, roles) are broadcast only when they
+# really are this small; above it the join falls back to a shuffle.
+CATALOG_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = CATALOG_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+
+    The proof reads at most ``max_rows + 1`` rows. A larger side is returned
+    unchanged, so Spark plans a shuffle join (with AQE skew splitting).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def scalar(df: DataFrame, expr, default=None):
+    """Evaluate a one-row aggregate and bring the single value to the driver."""
+    value = df.agg(expr.alias("v")).first()["v"]
+    return default if value is None else value
