@@ -69,3 +69,17 @@ def audit_log(spark: SparkSession, location: str) -> DataFrame:
     login_rows = logins.login_audit_rows(logins.classify_attempts(t.login_attempts, t.usuarios))
     decisions = ops.create_users_decisions(t.account_requests, t.usuarios, t.roles, t.empleados)
     return login_rows.unionByName(ops.account_audit_rows(decisions))
+
+
+def employee_maintenance(spark: SparkSession, location: str, output_root: str | None = None) -> DataFrame:
+    """Apply every employee request in arrival order and persist: the
+    decisions with refusal reasons (``employee_decisions``) and the new
+    ``empleados``. Returns the new employee table as written."""
+    from plantilla.operators import maintenance
+
+    root = output_root or tables_root(spark)
+    t = Tables(spark, location)
+    new_table, decisions = maintenance.employee_maintenance(t.employee_requests, t.empleados, t.puestos)
+    write_snapshot(decisions, root, "employee_decisions")
+    write_snapshot(new_table, root, "empleados", schema_name="empleados")
+    return read_snapshot(spark, root, "empleados")
