@@ -25,6 +25,16 @@ MONTH_HOURS = T.DecimalType(6, 2)
 PERCENT = T.DecimalType(5, 2)
 
 
+class _Now:
+    """Default of a timestamp column filled with the load time."""
+
+    def __repr__(self) -> str:
+        return "NOW"
+
+
+NOW = _Now()
+
+
 @dataclass(frozen=True)
 class Reference:
     """A declared foreign key and what deleting a parent does to the child."""
@@ -82,7 +92,7 @@ _TABLES = [
         required=("fecha_creacion", "id_departamento", "nombre"),
         enums={"estado": ACTIVE_INACTIVE},
         lengths={"nombre": 100},
-        defaults={"estado": "activo"},
+        defaults={"estado": "activo", "fecha_creacion": NOW},
     ),
     Table(
         "puestos",
@@ -93,7 +103,7 @@ _TABLES = [
         required=("fecha_creacion", "id_puesto", "nombre", "salario_base"),
         enums={"estado": ACTIVE_INACTIVE},
         lengths={"nombre": 100},
-        defaults={"estado": "activo"},
+        defaults={"estado": "activo", "fecha_creacion": NOW},
         references=(Reference("id_departamento", "departamentos", "id_departamento"),),
     ),
     Table(
@@ -105,7 +115,7 @@ _TABLES = [
         required=("fecha_creacion", "id_rol", "nivel_acceso", "nombre"),
         enums={"estado": ACTIVE_INACTIVE},
         lengths={"nombre": 50},
-        defaults={"estado": "activo"},
+        defaults={"estado": "activo", "fecha_creacion": NOW},
         unique=(("nombre",),),
     ),
     Table(
@@ -129,7 +139,10 @@ _TABLES = [
             "nit": 15, "telefono": 15, "numero_cuenta_bancaria": 30, "banco": 50,
             "email": 100, "nombres": 100, "apellidos": 100,
         },
-        defaults={"bonificacion_decreto": Decimal("250.00"), "estado": "activo"},
+        defaults={
+            "bonificacion_decreto": Decimal("250.00"), "estado": "activo",
+            "fecha_creacion": NOW, "fecha_modificacion": NOW,
+        },
         unique=(("codigo_empleado",), ("dpi",)),
         references=(Reference("id_puesto", "puestos", "id_puesto"),),
     ),
@@ -150,7 +163,7 @@ _TABLES = [
         lengths={"username": 50, "email": 100, "password_hash": 255},
         defaults={
             "primer_login": True, "debe_cambiar_password": True, "intentos_fallidos": 0,
-            "bloqueado": False, "estado": "pendiente",
+            "bloqueado": False, "estado": "pendiente", "fecha_creacion": NOW, "fecha_modificacion": NOW,
         },
         unique=(("username",), ("email",), ("id_empleado",)),
         references=(
@@ -168,7 +181,7 @@ _TABLES = [
         ),
         required=("fecha", "fecha_registro", "id_asistencia", "id_empleado"),
         enums={"estado": ATTENDANCE_STATUSES},
-        defaults={"horas_extra": Decimal("0.00"), "estado": "presente"},
+        defaults={"horas_extra": Decimal("0.00"), "estado": "presente", "fecha_registro": NOW},
         unique=(("id_empleado", "fecha"),),
         references=(Reference("id_empleado", "empleados", "id_empleado"),),
     ),
@@ -255,6 +268,7 @@ _TABLES = [
         ),
         required=("id_log", "accion", "modulo", "fecha_accion"),
         lengths={"accion": 100, "modulo": 50, "ip_address": 45},
+        defaults={"fecha_accion": NOW},
         references=(Reference("id_usuario", "usuarios", "id_usuario", "set_null"),),
     ),
     Table(
@@ -272,7 +286,7 @@ _TABLES = [
         ),
         enums={"estado": ("pendiente", "aprobado", "rechazado")},
         lengths={"documento_respaldo": 255},
-        defaults={"estado": "pendiente"},
+        defaults={"estado": "pendiente", "fecha_creacion": NOW},
         references=(
             Reference("id_empleado", "empleados", "id_empleado"),
             Reference("id_tipo_permiso", "tipos_permisos", "id_tipo_permiso"),
@@ -292,7 +306,10 @@ _TABLES = [
             "dias_pendientes", "fecha_creacion",
         ),
         enums={"estado": ("pendiente", "en_curso", "completado", "cancelado")},
-        defaults={"dias_ganados": 15, "dias_tomados": 0, "dias_pendientes": 15, "estado": "pendiente"},
+        defaults={
+            "dias_ganados": 15, "dias_tomados": 0, "dias_pendientes": 15, "estado": "pendiente",
+            "fecha_creacion": NOW,
+        },
         references=(Reference("id_empleado", "empleados", "id_empleado"),),
     ),
     Table(
@@ -303,7 +320,7 @@ _TABLES = [
         ),
         required=("id_sesion", "id_usuario", "token_sesion", "fecha_inicio", "fecha_ultimo_acceso"),
         lengths={"token_sesion": 255, "ip_address": 45},
-        defaults={"activa": True},
+        defaults={"activa": True, "fecha_inicio": NOW, "fecha_ultimo_acceso": NOW},
         unique=(("token_sesion",),),
         references=(Reference("id_usuario", "usuarios", "id_usuario", "cascade"),),
     ),
@@ -311,6 +328,7 @@ _TABLES = [
         "rol_permisos",
         (("id_rol_permiso", LONG), ("id_rol", LONG), ("id_permiso", LONG), ("fecha_asignacion", TS)),
         required=("id_rol_permiso", "id_rol", "id_permiso", "fecha_asignacion"),
+        defaults={"fecha_asignacion": NOW},
         unique=(("id_rol", "id_permiso"),),
         references=(
             Reference("id_rol", "roles", "id_rol", "cascade"),
@@ -331,7 +349,7 @@ _TABLES = [
             "estado": ("activo", "finalizado", "cancelado"),
         },
         lengths={"numero_documento_igss": 50},
-        defaults={"porcentaje_pago": Decimal("0.00"), "estado": "activo"},
+        defaults={"porcentaje_pago": Decimal("0.00"), "estado": "activo", "fecha_creacion": NOW},
         references=(Reference("id_empleado", "empleados", "id_empleado"),),
     ),
     Table(
