@@ -10,15 +10,26 @@ from pyspark.sql import functions as F
 CATALOG_ROWS = 100_000
 
 
+_PROVEN: dict[tuple, bool] = {}
+
+
+def _plan_key(df: DataFrame) -> tuple:
+    """Identify a plan over its current input files (new files, new key)."""
+    return df.semanticHash(), tuple(sorted(df.inputFiles()))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = CATALOG_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
-    The proof reads at most ``max_rows + 1`` rows. A larger side is returned
-    unchanged, so Spark plans a shuffle join (with AQE skew splitting).
+    The proof reads at most ``max_rows + 1`` rows and is remembered for the
+    same plan over the same input files, so a catalog used by many joins is
+    counted once. A larger side is returned unchanged, so Spark plans a
+    shuffle join (with AQE skew splitting).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (_plan_key(df), max_rows)
+    if key not in _PROVEN:
+        _PROVEN[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _PROVEN[key] else df
 
 
 def scalar(df: DataFrame, expr, default=None):

@@ -7,7 +7,9 @@ from plantilla.session import build_session
 
 
 def data_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    """A table set under TEST_DATA_DIR; ``odd`` is a sibling of that folder."""
+    base = os.environ["TEST_DATA_DIR"]
+    return os.path.join(base, sf)
 
 
 @pytest.fixture(scope="session")
