@@ -56,3 +56,11 @@ def assert_same(df, sql: str, location: str, ignore: tuple[str, ...] = ()):
     assert len(got_n) == len(exp_n), f"row counts differ: {len(got_n)} vs {len(exp_n)}"
     for g, e in zip(got_n, exp_n):
         assert g == e, f"first difference: {g} != {e}"
+
+
+def frame(spark, name, rows):
+    """A DataFrame of table ``name`` from dicts; omitted columns are NULL."""
+    from plantilla.schema import table
+
+    spec = table(name)
+    return spark.createDataFrame([tuple(r.get(c) for c in spec.column_names) for r in rows], spec.struct)
