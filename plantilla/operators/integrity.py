@@ -44,27 +44,48 @@ def _key_part(spec, column: str) -> Column:
     return F.col(column)
 
 
+def key_values(name: str, df: DataFrame) -> DataFrame:
+    """``(tabla, clave, id_fila, valor)``: one row per row and declared key of
+    table ``name``, the key in comparison form as one string (text folded,
+    composite keys as a JSON array). Keys with a NULL part are left out."""
+    spec = table(name)
+    entries = []
+    for key in unique_keys(name):
+        parts = [_key_part(spec, c) for c in key]
+        complete = F.lit(True)
+        for c in key:
+            complete = complete & F.col(c).isNotNull()
+        value = F.to_json(F.array(*[p.cast("string") for p in parts]))
+        entries.append(F.when(complete, F.struct(F.lit(",".join(key)).alias("clave"), value.alias("valor"))))
+    return df.select(
+        F.col(spec.key).cast("long").alias("id_fila"), F.explode(F.array_compact(F.array(*entries))).alias("k")
+    ).select(F.lit(name).alias("tabla"), F.col("k.clave").alias("clave"), "id_fila", F.col("k.valor").alias("valor"))
+
+
+def check_unique_all(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows whose key value also occurs in another row of the same table, for
+    every declared key of every table, in one aggregate and one semi join.
+
+    Every (table, key, value) is counted with partial aggregation, so a value
+    shared by a large share of rows costs one counter per task; the offending
+    rows are then picked with a semi join.
+    """
+    values = reduce(DataFrame.unionByName, [key_values(n, df) for n, df in tables.items()])
+    dups = (
+        values.groupBy("tabla", "clave", "valor")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1)
+        .drop("_n")
+    )
+    return values.join(dups, ["tabla", "clave", "valor"], "left_semi").select("tabla", "clave", "id_fila")
+
+
 def check_unique(name: str, df: DataFrame) -> DataFrame:
     """Rows of table ``name`` whose key value also occurs in another row.
 
-    Duplicated key values are found with an aggregate (partial counts before
-    the shuffle), then the offending rows are picked with a semi join, so a
-    key shared by a large share of rows never lands in one window group.
     Text keys compare folded; keys with a NULL part are exempt.
     """
-    spec = table(name)
-    frames = []
-    for key in unique_keys(name):
-        parts = [_key_part(spec, c).alias(f"_k{i}") for i, c in enumerate(key)]
-        names = [f"_k{i}" for i in range(len(key))]
-        rows = df.select(F.col(spec.key).cast("long").alias("id_fila"), *parts).na.drop(subset=names)
-        dups = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
-        frames.append(
-            rows.join(dups, names, "left_semi").select(
-                F.lit(name).alias("tabla"), F.lit(",".join(key)).alias("clave"), "id_fila"
-            )
-        )
-    return _union(frames, _empty(df, "tabla string, clave string, id_fila bigint"))
+    return check_unique_all({name: df})
 
 
 def stored_references(names: tuple[str, ...] = STORED_TABLES):
@@ -78,21 +99,26 @@ def stored_references(names: tuple[str, ...] = STORED_TABLES):
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Child rows whose non-NULL reference matches no parent key (anti joins)."""
-    frames = []
-    for child, ref in stored_references(tuple(tables)):
-        spec = table(child)
-        rows = tables[child].select(
-            F.col(spec.key).cast("long").alias("id_fila"), F.col(ref.column).cast("long").alias("valor")
+    """Child rows whose non-NULL reference matches no parent key.
+
+    All references are checked with one anti join: child values tagged with
+    their parent table against the union of parent keys tagged the same way.
+    """
+    refs = stored_references(tuple(tables))
+    if not refs:
+        return _empty(next(iter(tables.values())), "tabla string, columna string, id_fila bigint, valor bigint")
+    children = reduce(DataFrame.unionByName, [
+        tables[child].select(
+            F.lit(ref.parent).alias("_parent"), F.lit(child).alias("tabla"), F.lit(ref.column).alias("columna"),
+            F.col(table(child).key).cast("long").alias("id_fila"), F.col(ref.column).cast("long").alias("valor"),
         ).filter(F.col("valor").isNotNull())
-        parents = tables[ref.parent].select(F.col(ref.parent_column).cast("long").alias("valor"))
-        frames.append(
-            rows.join(parents, "valor", "left_anti").select(
-                F.lit(child).alias("tabla"), F.lit(ref.column).alias("columna"), "id_fila", "valor"
-            )
-        )
-    any_df = next(iter(tables.values()))
-    return _union(frames, _empty(any_df, "tabla string, columna string, id_fila bigint, valor bigint"))
+        for child, ref in refs
+    ])
+    parents = reduce(DataFrame.unionByName, [
+        tables[p].select(F.lit(p).alias("_parent"), F.col(pc).cast("long").alias("valor"))
+        for p, pc in sorted({(ref.parent, ref.parent_column) for _, ref in refs})
+    ])
+    return children.join(parents, ["_parent", "valor"], "left_anti").select("tabla", "columna", "id_fila", "valor")
 
 
 def check_domains(name: str, df: DataFrame) -> DataFrame:
@@ -118,14 +144,13 @@ def check_domains(name: str, df: DataFrame) -> DataFrame:
 
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """One report of duplicate keys, orphan references and domain violations."""
-    parts = []
-    for name, df in tables.items():
-        parts.append(
-            check_unique(name, df).select(
-                "tabla", F.lit(UNIQUE).alias("tipo"), F.col("clave").alias("columna"), "id_fila",
-                F.lit(None).cast("string").alias("regla"),
-            )
+    parts = [
+        check_unique_all(tables).select(
+            "tabla", F.lit(UNIQUE).alias("tipo"), F.col("clave").alias("columna"), "id_fila",
+            F.lit(None).cast("string").alias("regla"),
         )
+    ]
+    for name, df in tables.items():
         parts.append(
             check_domains(name, df).select(
                 "tabla", F.lit(DOMAIN).alias("tipo"), "columna", "id_fila", "regla"

@@ -18,6 +18,18 @@ from plantilla.functions.ranking import global_rank
 from plantilla.functions.text import fold, full_name
 
 
+def report_day(preset: str, today: dt.date) -> dt.date:
+    """The day a daily listing shows: ``hoy`` (today), ``ayer`` (yesterday)
+    or ``lunes`` (this week's Monday, that one day, not the week)."""
+    if preset == "hoy":
+        return today
+    if preset == "ayer":
+        return today - dt.timedelta(days=1)
+    if preset == "lunes":
+        return today - dt.timedelta(days=today.weekday())
+    raise ValueError(f"unknown day preset {preset!r}; use hoy, ayer or lunes")
+
+
 def _date(value: dt.date | str) -> Column:
     return F.lit(dt.date.fromisoformat(value) if isinstance(value, str) else value)
 

@@ -20,8 +20,7 @@ def stored_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 
 
 def check_unique(spark: SparkSession, location: str) -> DataFrame:
-    tables = stored_tables(spark, location)
-    return reduce(DataFrame.unionByName, [ops.check_unique(n, df) for n, df in tables.items()])
+    return ops.check_unique_all(stored_tables(spark, location))
 
 
 def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
