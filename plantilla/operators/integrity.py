@@ -46,8 +46,8 @@ def _key_part(spec, column: str) -> Column:
 
 def key_values(name: str, df: DataFrame) -> DataFrame:
     """``(tabla, clave, id_fila, valor)``: one row per row and declared key of
-    table ``name``, the key in comparison form as one string (text folded,
-    composite keys as a JSON array). Keys with a NULL part are left out."""
+    table ``name``, the key in comparison form as an array of strings (text
+    folded). Keys with a NULL part are left out."""
     spec = table(name)
     entries = []
     for key in unique_keys(name):
@@ -55,7 +55,7 @@ def key_values(name: str, df: DataFrame) -> DataFrame:
         complete = F.lit(True)
         for c in key:
             complete = complete & F.col(c).isNotNull()
-        value = F.to_json(F.array(*[p.cast("string") for p in parts]))
+        value = F.array(*[p.cast("string") for p in parts])
         entries.append(F.when(complete, F.struct(F.lit(",".join(key)).alias("clave"), value.alias("valor"))))
     return df.select(
         F.col(spec.key).cast("long").alias("id_fila"), F.explode(F.array_compact(F.array(*entries))).alias("k")

@@ -32,22 +32,37 @@ def build_session(master: str | None = None, app_name: str = "plantilla", **conf
     return builder.getOrCreate()
 
 
+def _shared_checkpoint_base(spark: SparkSession) -> str | None:
+    """The cluster's shared folder for checkpoints and written tables, if named."""
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        return base.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    return current.rstrip("/") if current else None
+
+
 def tables_root(spark: SparkSession) -> str:
     """Shared folder where jobs write new table versions and quarantines.
 
-    ``spark.plantilla.tables.dir`` when set, else Spark's warehouse folder.
+    ``spark.plantilla.tables.dir`` when set; else a ``plantilla-tables``
+    folder in the cluster's checkpoint folder (``spark.checkpoint.dir``);
+    else Spark's warehouse folder.
     """
     root = spark.conf.get(TABLES_DIR_KEY, None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    shared = _shared_checkpoint_base(spark)
+    if shared:
+        return f"{shared}/plantilla-tables"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set under the tables root only if unset."""
+    """The cluster's checkpoint folder; set under the tables root only when unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    sc.setCheckpointDir(f"{tables_root(spark)}/_checkpoints")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(base or f"{tables_root(spark)}/_checkpoints")
     return sc.getCheckpointDir()
