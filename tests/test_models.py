@@ -103,3 +103,46 @@ def test_distributed_rank_equals_sorted_position(spark):
     small = {r.id: r.orden for r in global_rank(df, order).collect()}
     key = sorted(rows, key=lambda r: (r[0] is None, r[0] or "", -r[1], r[2]))
     assert ranked == small == {r[2]: i + 1 for i, r in enumerate(key)}
+
+
+def test_maintenance_table_after_requests(spark):
+    """Create, edit and deactivate in one feed; values, ids and modification times."""
+    t0 = dt.datetime(2024, 1, 1)
+    emps = frame(spark, "empleados", [
+        {"id_empleado": 1, "codigo_empleado": "A1", "nombres": "Ana", "apellidos": "Ruiz", "dpi": "111",
+         "estado": "activo", "fecha_ingreso": dt.date(2020, 1, 1), "salario_base": None,
+         "bonificacion_decreto": None, "fecha_creacion": t0, "fecha_modificacion": t0},
+        {"id_empleado": 2, "codigo_empleado": "B2", "nombres": "Beto", "apellidos": "Paz", "dpi": "222",
+         "estado": "inactivo", "fecha_ingreso": dt.date(2020, 1, 1), "fecha_creacion": t0, "fecha_modificacion": t0},
+    ])
+    puestos = frame(spark, "puestos", [{"id_puesto": 1}])
+
+    def req(seq, accion, emp=None, code=None, dpi=None, salary="5000.00", day=1):
+        fields = {} if accion == "eliminar" else {
+            "codigo_empleado": code, "nombres": "Nora", "apellidos": "Paz", "dpi": dpi, "id_puesto": "1",
+            "fecha_ingreso": "2024-01-02", "salario_base": salary, "bonificacion_decreto": "",
+        }
+        return {"seq": seq, "accion": accion, "id_empleado": emp, "submitted_at": dt.datetime(2024, 2, day), **fields}
+
+    requests = frame(spark, "employee_requests", [
+        req(1, "editar", 1, "A9", "111", day=1),   # frees A1, takes A9
+        req(2, "crear", None, "a1 ", "333", day=2),  # A1 is free again: created as id 3
+        req(3, "crear", None, "A9", "444", day=3),   # A9 now belongs to employee 1
+        req(4, "eliminar", 2, day=4),                # already inactive: nothing changes
+        req(5, "eliminar", 1, day=5),                # deactivates employee 1
+        req(6, "editar", 1, "A9", "111", day=6),     # same values again: no change
+    ])
+    from plantilla.operators.maintenance import employee_maintenance
+
+    table_after, decisions = employee_maintenance(requests, emps, puestos)
+    results = {r.seq: (r.resultado, r.id_empleado) for r in decisions.collect()}
+    assert results == {1: ("actualizado", 1), 2: ("creado", 3), 3: ("codigo_duplicado", None),
+                       4: ("desactivado", 2), 5: ("desactivado", 1), 6: ("actualizado", 1)}
+    rows = {r.id_empleado: r for r in table_after.collect()}
+    assert rows[1].codigo_empleado == "A9" and rows[1].estado == "inactivo"
+    assert rows[1].fecha_modificacion == dt.datetime(2024, 2, 5)
+    assert rows[1].fecha_creacion == t0 and rows[1].bonificacion_decreto is not None
+    assert rows[2].estado == "inactivo" and rows[2].fecha_modificacion == t0
+    assert rows[3].codigo_empleado == "a1" and rows[3].estado == "activo"
+    assert rows[3].fecha_creacion == rows[3].fecha_modificacion == dt.datetime(2024, 2, 2)
+    assert len(rows) == 3
