@@ -22,6 +22,27 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its commit marker exists)."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p.suffix(f"/{_MARKER}"))
+
+
+def list_committed(spark: SparkSession, base: str, prefix: str) -> list[int]:
+    """Sorted numbers ``n`` of the committed sub-folders ``<base>/<prefix><n>``."""
+    fs, b = _fs(spark, base)
+    if not fs.exists(b):
+        return []
+    found = []
+    for status in fs.listStatus(b):
+        leaf = status.getPath().getName()
+        number = leaf[len(prefix):]
+        if status.isDirectory() and leaf.startswith(prefix) and number.lstrip("-").isdigit():
+            if fs.exists(status.getPath().suffix(f"/{_MARKER}")):
+                found.append(int(number))
+    return sorted(found)
+
+
 def committed_versions(spark: SparkSession, root: str, name: str) -> list[int]:
     fs, base = _fs(spark, f"{root.rstrip('/')}/{name}")
     if not fs.exists(base):

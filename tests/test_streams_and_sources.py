@@ -51,7 +51,7 @@ def test_attendance_stream_equals_batch_across_restart(spark):
     final = attendance_stream.stream_attendance(
         spark, os.path.join(staged, "*"), root, t.asistencia, t.empleados, ck, 1
     )
-    assert len(committed_versions(spark, root, attendance_stream.STATE)) >= 4
+    assert len(attendance_stream.batches_applied(spark, root)) >= 4
     batch = attendance.attendance_capture(t.attendance_submissions, t.asistencia, t.empleados)
     cols = [c for c in batch.columns if c != "id_asistencia"]
     assert normalized(final.select(cols).collect()) == normalized(batch.select(cols).collect())
