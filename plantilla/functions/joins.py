@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and scalar lookups."""
+"""Join helper: size-checked broadcasts."""
 
 from __future__ import annotations
 
@@ -30,9 +30,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = CATALOG_ROWS) -> DataFrame:
     if key not in _PROVEN:
         _PROVEN[key] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if _PROVEN[key] else df
-
-
-def scalar(df: DataFrame, expr, default=None):
-    """Evaluate a one-row aggregate and bring the single value to the driver."""
-    value = df.agg(expr.alias("v")).first()["v"]
-    return default if value is None else value
