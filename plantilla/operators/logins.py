@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantilla.functions.text import fold
+from plantilla.session import checkpoint_dir
 
 NOT_FOUND = "Usuario no encontrado"
 AMBIGUOUS = "error"
@@ -82,6 +83,10 @@ def lockout_scan(rows: DataFrame, lock_after: int = LOCK_AFTER, chunk: int = CHU
     local = Window.partitionBy("_acct", "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     r = r.withColumn("_ls", F.sum("_s1").over(local)).withColumn("_lf", F.sum("_f1").over(local))
     r = r.withColumn("_lg", F.max(F.when(F.col("_ok"), F.col("_lf"))).over(local))
+    # The attempts with their in-chunk counts feed three branches (chunk
+    # totals, the join back and the lock search); materialize them once.
+    checkpoint_dir(r.sparkSession)
+    r = r.checkpoint(eager=True)
 
     chunks = r.groupBy("_acct", "_chunk").agg(
         F.sum("_s1").alias("_cs"), F.sum("_f1").alias("_cf"), F.max(F.when(F.col("_ok"), F.col("_lf"))).alias("_cg")
@@ -132,6 +137,10 @@ def classify_attempts(
         .when(stored_lock, F.lit(LOCKED))
     )
     matched = matched.withColumn("_kind", kind).withColumn("_c0", stored_count)
+    # Both branches below read the de-duplicated, matched attempts; cut the
+    # lineage so the feed is de-duplicated and matched once.
+    checkpoint_dir(matched.sparkSession)
+    matched = matched.checkpoint(eager=True)
     columns = ["seq", "username", "credential_ok", "ts", "ip_address"]
 
     fixed = matched.filter(F.col("_kind").isNotNull()).select(
