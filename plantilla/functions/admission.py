@@ -55,6 +55,8 @@ def admit_in_order(candidates: DataFrame, keys: list[str], order: str = "seq") -
     accepted_parts = []
     while not remaining.isEmpty():
         winners = _earliest_on_every_key(remaining, keys, order).checkpoint(eager=True)
+        if winners.isEmpty():
+            raise RuntimeError("ordered admission made no progress in a round")
         accepted_parts.append(winners)
         losers = reduce(
             DataFrame.unionByName,

@@ -183,6 +183,12 @@ def created_employee_rows(decisions: DataFrame) -> DataFrame:
     )
 
 
+def _owned_by_other(owners: str, smallest_owner: str) -> Column:
+    """The key value belongs to an employee other than the row's own."""
+    several = F.coalesce(F.col(owners) > 1, F.lit(False))
+    return several | (F.col(smallest_owner).isNotNull() & (F.col(smallest_owner) != F.col("id_empleado")))
+
+
 def update_employees_decisions(requests: DataFrame, empleados: DataFrame, puestos: DataFrame) -> DataFrame:
     """The latest ``editar`` request per employee, judged against the stored
     table: ``resultado`` and ``cambio`` (a value really changed)."""
@@ -200,10 +206,13 @@ def update_employees_decisions(requests: DataFrame, empleados: DataFrame, puesto
     rows = fields.join(stored, "id_empleado", "left")
     codes, dpis = _stored_keys(empleados)
     rows = rows.withColumn("_code", fold("codigo_empleado")).withColumn("_dpi", fold("dpi"))
-    code_clash = rows.join(codes, "_code").filter(F.col("_code_owner") != F.col("id_empleado")).select("seq").distinct()
-    dpi_clash = rows.join(dpis, "_dpi").filter(F.col("_dpi_owner") != F.col("id_empleado")).select("seq").distinct()
-    rows = rows.join(code_clash.withColumn("_cc", F.lit(True)), "seq", "left").join(
-        dpi_clash.withColumn("_dc", F.lit(True)), "seq", "left"
+    # Per key value: owners and the smallest owner id, so a value owned by many
+    # employees is one row and the join never pairs requests with owners.
+    code_owners = codes.groupBy("_code").agg(F.count(F.lit(1)).alias("_cn"), F.min("_code_owner").alias("_co"))
+    dpi_owners = dpis.groupBy("_dpi").agg(F.count(F.lit(1)).alias("_dn"), F.min("_dpi_owner").alias("_do"))
+    rows = rows.join(code_owners, "_code", "left").join(dpi_owners, "_dpi", "left")
+    rows = rows.withColumn("_cc", F.when(_owned_by_other("_cn", "_co"), F.lit(True))).withColumn(
+        "_dc", F.when(_owned_by_other("_dn", "_do"), F.lit(True))
     )
     positions = bounded_broadcast(puestos.select(F.col("id_puesto").alias("_pos")).withColumn("_pos_ok", F.lit(True)))
     rows = rows.join(positions, rows["id_puesto"] == positions["_pos"], "left").drop("_pos")

@@ -82,6 +82,8 @@ def maintenance_decisions(requests: DataFrame, empleados: DataFrame, puestos: Da
     decided_parts = []
     while not pending.isEmpty():
         state, pending, decided = _round(state, pending)
+        if decided.isEmpty():
+            raise RuntimeError("employee maintenance made no progress in a round")
         decided_parts.append(decided)
 
     decided = ev.filter(F.col("_settled").isNotNull()).select("seq", F.col("_settled").alias("resultado"))
@@ -93,8 +95,14 @@ def maintenance_decisions(requests: DataFrame, empleados: DataFrame, puestos: Da
 def _round(state: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decide every decidable request; return the new state, the requests
     still pending and the decisions ``(seq, resultado)``."""
-    code_holder = state.select(F.col("_code"), F.col("_holder").alias("_code_holder"))
-    dpi_holder = state.select(F.col("_dpi"), F.col("_holder").alias("_dpi_holder"))
+    # One row per key value: how many employees hold it and, when one does,
+    # which (dirty tables can repeat a code up to case or trailing spaces).
+    code_holder = state.groupBy("_code").agg(
+        F.count(F.lit(1)).alias("_code_n"), F.min("_holder").alias("_code_holder")
+    )
+    dpi_holder = state.groupBy("_dpi").agg(
+        F.count(F.lit(1)).alias("_dpi_n"), F.min("_holder").alias("_dpi_holder")
+    )
     target_now = state.select(
         F.col("_holder").alias("_target"), F.col("_code").alias("_old_code"), F.col("_dpi").alias("_old_dpi")
     )
@@ -111,10 +119,11 @@ def _round(state: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame,
         F.min("seq").alias("_first_edit")
     )
     p = p.join(first_edit, "_code_holder", "left")
-    eager = (
+    eager = F.coalesce(
         (F.col("accion") == "crear")
-        & F.col("_code_holder").isNotNull()
-        & (F.col("_first_edit").isNull() | (F.col("_first_edit") > F.col("seq")))
+        & (F.col("_code_n") == 1)
+        & (F.col("_first_edit").isNull() | (F.col("_first_edit") > F.col("seq"))),
+        F.lit(False),
     )
     p = p.withColumn("_eager", eager)
 
@@ -140,8 +149,12 @@ def _round(state: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame,
         .filter("_ready")
         .select("seq")
     )
-    code_clash = F.col("_code_holder").isNotNull() & (F.col("_code_holder") != F.col("_target"))
-    dpi_clash = F.col("_dpi_holder").isNotNull() & (F.col("_dpi_holder") != F.col("_target"))
+    code_clash = F.coalesce(F.col("_code_n") > 1, F.lit(False)) | (
+        F.col("_code_holder").isNotNull() & (F.col("_code_holder") != F.col("_target"))
+    )
+    dpi_clash = F.coalesce(F.col("_dpi_n") > 1, F.lit(False)) | (
+        F.col("_dpi_holder").isNotNull() & (F.col("_dpi_holder") != F.col("_target"))
+    )
     verdict = (
         F.when(code_clash, DUPLICATE_CODE)
         .when(dpi_clash, DUPLICATE_DPI)

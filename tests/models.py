@@ -78,10 +78,13 @@ def admit(requests, taken, keys):
 def maintenance(requests, stored, positions):
     """Employee requests applied one at a time. ``requests``: dicts with seq,
     accion, id_empleado, valido, codigo_empleado, dpi, id_puesto (normalized).
-    ``stored``: {id: (code, dpi)}. Returns {seq: resultado}."""
-    holder_code = {fold(c): ("e", i) for i, (c, d) in stored.items()}
-    holder_dpi = {fold(d): ("e", i) for i, (c, d) in stored.items()}
-    current = {("e", i): (fold(c), fold(d)) for i, (c, d) in stored.items()}
+    ``stored``: {id: (code, dpi)}, codes possibly repeated. Returns {seq: resultado}."""
+    holders_code, holders_dpi = {}, {}
+    current = {}
+    for i, (c, d) in stored.items():
+        holders_code.setdefault(fold(c), set()).add(("e", i))
+        holders_dpi.setdefault(fold(d), set()).add(("e", i))
+        current[("e", i)] = (fold(c), fold(d))
     out = {}
     for r in sorted(requests, key=lambda x: x["seq"]):
         acc = r["accion"]
@@ -96,9 +99,9 @@ def maintenance(requests, stored, positions):
             continue
         target = ("n", r["seq"]) if acc == "crear" else ("e", r["id_empleado"])
         code, dpi = fold(r["codigo_empleado"]), fold(r["dpi"])
-        if holder_code.get(code, target) != target:
+        if holders_code.get(code, set()) - {target}:
             out[r["seq"]] = "codigo_duplicado"
-        elif holder_dpi.get(dpi, target) != target:
+        elif holders_dpi.get(dpi, set()) - {target}:
             out[r["seq"]] = "dpi_duplicado"
         elif r["id_puesto"] is not None and r["id_puesto"] not in positions:
             out[r["seq"]] = "puesto_desconocido"
@@ -106,9 +109,9 @@ def maintenance(requests, stored, positions):
             out[r["seq"]] = "creado" if acc == "crear" else "actualizado"
             if target in current:
                 old_code, old_dpi = current[target]
-                holder_code.pop(old_code, None)
-                holder_dpi.pop(old_dpi, None)
+                holders_code[old_code].discard(target)
+                holders_dpi[old_dpi].discard(target)
             current[target] = (code, dpi)
-            holder_code[code] = target
-            holder_dpi[dpi] = target
+            holders_code.setdefault(code, set()).add(target)
+            holders_dpi.setdefault(dpi, set()).add(target)
     return out

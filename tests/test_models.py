@@ -60,6 +60,8 @@ def test_admission_matches_sequential_model(spark):
 def test_maintenance_matches_sequential_model(spark):
     rng = random.Random(5)
     stored = {i: (f"EMP-{i:03d}", f"{1000 + i}") for i in range(1, 21)}
+    stored[21] = ("emp-005 ", "1999")  # a code repeated up to case and trailing space
+    stored[22] = ("EMP-023", "1001")  # a repeated identity number
     emps = frame(spark, "empleados", [
         {"id_empleado": i, "codigo_empleado": c, "dpi": d, "nombres": "N", "apellidos": "A",
          "estado": "activo", "fecha_ingreso": dt.date(2020, 1, 1), "salario_base": None}
@@ -73,7 +75,7 @@ def test_maintenance_matches_sequential_model(spark):
         dpi = f"{1000 + rng.randrange(1, 30)}"
         reqs.append({
             "seq": seq, "accion": kind,
-            "id_empleado": None if kind == "crear" else rng.randrange(1, 24),
+            "id_empleado": None if kind == "crear" else rng.randrange(1, 26),
             "codigo_empleado": None if kind == "eliminar" else code,
             "nombres": None if kind == "eliminar" else "Nora", "apellidos": None if kind == "eliminar" else "Paz",
             "dpi": None if kind == "eliminar" else dpi,
