@@ -32,37 +32,36 @@ def build_session(master: str | None = None, app_name: str = "plantilla", **conf
     return builder.getOrCreate()
 
 
-def _shared_checkpoint_base(spark: SparkSession) -> str | None:
-    """The cluster's shared folder for checkpoints and written tables, if named."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if base:
-        return base.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    return current.rstrip("/") if current else None
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share, for intermediate tables.
+
+    This is the session's ``spark.checkpoint.dir``, or the checkpoint folder set
+    on its context. In local mode every folder is shared, so the warehouse folder
+    serves when neither is set. On a cluster a missing setting is an error:
+    executors would write to disks that the others cannot read.
+    """
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base and sc.master.split("[")[0] == "local":
+        base = spark.conf.get("spark.sql.warehouse.dir")
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return base.rstrip("/")
 
 
 def tables_root(spark: SparkSession) -> str:
     """Shared folder where jobs write new table versions and quarantines.
 
-    ``spark.plantilla.tables.dir`` when set; else a ``plantilla-tables``
-    folder in the cluster's checkpoint folder (``spark.checkpoint.dir``);
-    else Spark's warehouse folder.
+    ``spark.plantilla.tables.dir`` when set; else a ``plantilla-tables`` folder
+    in the shared folder.
     """
     root = spark.conf.get(TABLES_DIR_KEY, None)
-    if root:
-        return root.rstrip("/")
-    shared = _shared_checkpoint_base(spark)
-    if shared:
-        return f"{shared}/plantilla-tables"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return root.rstrip("/") if root else f"{shared_folder(spark)}/plantilla-tables"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; set under the tables root only when unset."""
+    """The session's checkpoint folder; set from the shared folder when the context has none."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(base or f"{tables_root(spark)}/_checkpoints")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_folder(spark)}/checkpoints")
     return sc.getCheckpointDir()
