@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType
 
 from plantilla.llm import (
     byte_bpe,
+    language_model,
     near_duplicates,
     packing,
     quality,
@@ -142,3 +143,15 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, learned_toxicity(spark, location, docs))
     held_out = F.coalesce(checksum() % 3 == HELD_OUT_TOXICITY, F.lit(False))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """The probability of each document under a language model of the corpus.
+
+    Documents whose id has checksum 2 by 7 are held out; those with 3 set the
+    mixture's weights.
+    """
+    docs = read(spark, location, "documents").select("doc_id", "text")
+    part = F.coalesce(checksum() % 7, F.lit(0))
+    scored = language_model.score_texts(docs, part != 2, part == 3)
+    return scored.withColumn("held_out", part == 2)
