@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# A run holds at most this many characters, or one text.
-RUN_CHARS = 2_000_000
+# A run holds at most this many bytes of text, or one text.
+RUN_BYTES = 2_000_000
 
 
-def runs(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, list[list[str]]]]:
+def runs(
+    batch: pa.RecordBatch, columns: Sequence[str], most: int = RUN_BYTES
+) -> Iterator[tuple[pa.RecordBatch, list[list[str]]]]:
     """Consecutive slices of ``batch`` with their texts by column, null read as empty."""
     sizes = sum(
         np.asarray(pc.fill_null(pc.binary_length(batch.column(c)), 0)).astype(np.int64)
@@ -23,7 +25,7 @@ def runs(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple[pa.Rec
     )
     start, total = 0, 0
     for i, size in enumerate(sizes):
-        if total and total + size > RUN_CHARS:
+        if total and total + size > most:
             yield cut(batch, columns, start, i)
             start, total = i, 0
         total += size

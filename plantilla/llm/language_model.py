@@ -29,13 +29,17 @@ from plantilla.llm.batches import runs
 from plantilla.llm.storage import written
 
 BLOCK_ROWS = 4096
-# The documents that set the weights come from every fourth block, the first included.
-TUNING_BLOCKS = 4
+RUN_BYTES = 500_000
+# The documents that set the weights come from one block in so many, and from the first.
+TUNING_BLOCKS = 16
 BUCKETS = 40
 STEPS_PER_DOUBLING = 4
 ROUNDS = 60
 
-_KEY_BITS = 48
+# The key space has at most 2 ** 16 parts for words and as many for pairs. Within a part, a key keeps
+# so many bytes: a word taken for another would be seen in the counts, a pair hardly.
+_PART_BITS = 16
+_WORD_BYTES, _PAIR_BYTES = 6, 5
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -70,46 +74,68 @@ def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, before, _END), np.diff(before, prepend=0) + 1
 
 
-def ngram_keys(words: np.ndarray, sizes: np.ndarray, bits: int) -> np.ndarray:
-    """Keys of all single words, then of all pairs with the word before; a text's first follows an end mark.
+def ngram_keys(words: np.ndarray, sizes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words, and of all pairs with the word before; a text's first follows an end mark.
 
-    The lowest bit tells pairs from single words. The highest ``bits`` of the hash
-    name the part of the key space, above the ``_KEY_BITS`` that are kept of it.
+    Above the bytes that are kept, a key has the number of its part, which the
+    highest ``bits`` of the hash name.
     """
     last = np.roll(words, 1)
     last[np.cumsum(sizes) - sizes] = _END
-    single, pairs = mixed(words), mixed(last * np.uint64(_BASE) + words)
-    keys = np.concatenate([single & ~np.uint64(1), pairs | np.uint64(1)])
-    low = np.uint64((1 << _KEY_BITS) - 1)
-    return (keys >> np.uint64(64 - bits) << np.uint64(_KEY_BITS)) | keys & low
+    pairs = mixed(last * np.uint64(_BASE) + words)
+    return shorten(words, bits, _WORD_BYTES), shorten(pairs, bits, _PAIR_BYTES)
 
 
-def to_bytes(keys: np.ndarray) -> bytes:
-    """Sorted keys of one part without its number, highest bytes of all keys first."""
-    return keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 2:].T.tobytes()
+def shorten(hashes: np.ndarray, bits: int, width: int) -> np.ndarray:
+    low = hashes & np.uint64((1 << 8 * width) - 1)
+    return (hashes >> np.uint64(64 - bits) << np.uint64(48)) | low
 
 
-def from_bytes(data: bytes, part: int) -> np.ndarray:
-    full = np.zeros((len(data) // 6, 8), np.uint8)
-    full[:, 2:] = np.frombuffer(data, np.uint8).reshape(6, -1).T
-    return full.view(">u8").ravel().astype(np.uint64) | np.uint64(part << _KEY_BITS)
+def to_bytes(keys: np.ndarray, width: int) -> bytes:
+    """Sorted keys of one part without its number: the highest bytes of all keys, then the next."""
+    return keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :].T.tobytes()
+
+
+def from_bytes(data: bytes, part: int, width: int) -> np.ndarray:
+    full = np.zeros((len(data) // width, 8), np.uint8)
+    full[:, 8 - width :] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return full.view(">u8").ravel().astype(np.uint64) | np.uint64(part << 48)
+
+
+def counts_to_bytes(counts: np.ndarray) -> bytes:
+    return counts.astype(">u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def counts_from_bytes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(">u4").ravel().astype(np.int64)
 
 
 def read_words(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     batches = table.to_batches() if isinstance(table, pa.Table) else [table]
-    found = [hashed_words(texts) for batch in batches for _, (texts,) in runs(batch, ["_text"])]
+    found = [hashed_words(texts) for batch in batches for _, (texts,) in runs(batch, ["_text"], RUN_BYTES)]
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def own_counts(table: pa.Table | pa.RecordBatch, bits: int):
-    """Of a block's texts: their sizes, distinct keys, each n-gram's key, and learned and set-aside counts."""
+@dataclass
+class Tally:
+    """A block's distinct keys of one kind, the place of each occurrence, learned and set-aside counts."""
+
+    keys: np.ndarray
+    places: np.ndarray
+    learned: np.ndarray
+    tuned: np.ndarray
+
+    @classmethod
+    def of(cls, occurrences: np.ndarray, learn: np.ndarray, tune: np.ndarray) -> Tally:
+        keys, places = np.unique(occurrences, return_inverse=True)
+        return cls(keys, places, *(np.bincount(places[chosen], minlength=len(keys)) for chosen in (learn, tune)))
+
+
+def tallies(table: pa.Table | pa.RecordBatch, bits: int) -> tuple[np.ndarray, Iterator[Tally]]:
+    """The number of words of each text, and the tallies of words and of pairs."""
     words, sizes = read_words(table)
-    keys, places = np.unique(ngram_keys(words, sizes, bits), return_inverse=True)
-    counts = []
-    for column in ("_learn", "_tune"):
-        chosen = np.tile(np.repeat(table.column(column).to_numpy(zero_copy_only=False).astype(bool), sizes), 2)
-        counts.append(np.bincount(places[chosen], minlength=len(keys)))
-    return sizes, keys, places, *counts
+    chosen = [np.repeat(np.array(table.column(c).to_pylist(), bool), sizes) for c in ("_learn", "_tune")]
+    return sizes, (Tally.of(keys, *chosen) for keys in ngram_keys(words, sizes, bits))
 
 
 def send_counts(docs: DataFrame, bits: int) -> DataFrame:
@@ -123,14 +149,14 @@ def send_counts(docs: DataFrame, bits: int) -> DataFrame:
                 if start == stop:
                     continue
                 piece = batch.slice(start, stop - start)
-                _, keys, _, learned, tuned = own_counts(piece, bits)
-                parts = np.arange(1 << bits)
-                cuts = np.searchsorted(keys >> np.uint64(_KEY_BITS), [*parts, 1 << bits])
-                rows = [
-                    (int(p), int(blocks[start]), piece.column("_tuning")[0].as_py(), to_bytes(keys[a:b]),
-                     learned[a:b].astype(np.uint32).tobytes(), tuned[a:b].astype(np.uint32).tobytes())
-                    for p, a, b in zip(parts, cuts, cuts[1:]) if b > a
-                ]
+                rows = []
+                for kind, (width, t) in enumerate(zip((_WORD_BYTES, _PAIR_BYTES), tallies(piece, bits)[1])):
+                    cuts = np.searchsorted(t.keys >> np.uint64(48), np.arange((1 << bits) + 1))
+                    rows += [
+                        ((kind << _PART_BITS) + p, int(blocks[start]), piece.column("_tuning")[0].as_py(),
+                         to_bytes(t.keys[a:b], width), counts_to_bytes(t.learned[a:b]), counts_to_bytes(t.tuned[a:b]))
+                        for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a
+                    ]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
 
     schema = "part long, block long, tuning boolean, keys binary, learned binary, tuned binary"
@@ -150,22 +176,22 @@ def add_up(sent: DataFrame) -> DataFrame:
 
     def merge(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
-        each = [from_bytes(k.as_py(), part) for k in table.column("keys")]
+        pairs, width = part >> _PART_BITS, _PAIR_BYTES if part >> _PART_BITS else _WORD_BYTES
+        each = [from_bytes(k.as_py(), 0, width) for k in table.column("keys")]
         keys, places, blocks = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
         learned, tuned = (
-            np.bincount(places, np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32), len(keys)).astype(np.int64)
+            np.bincount(places, np.concatenate([counts_from_bytes(x) for x in table.column(c).to_pylist()]), len(keys)).astype(np.int64)
             for c in ("learned", "tuned")
         )
-        single = keys & np.uint64(1) == 0
-        rest = (learned - tuned)[single]
-        sums = [learned[single].sum(), (learned[single] > 0).sum(), rest.sum(), (rest > 0).sum()]
+        rest = learned - tuned
+        sums = [0] * 4 if pairs else [learned.sum(), (learned > 0).sum(), rest.sum(), (rest > 0).sum()]
         rows = [(part, None, None, None, None, None, [int(s) for s in sums])]
         ends = np.cumsum([0, *map(len, each)])
         for block, tuning, a, b in zip(table.column("block"), table.column("tuning"), ends, ends[1:]):
             own = places[a:b]
             own = own[blocks[own] > 1]
-            totals = (x[own].astype(np.uint32).tobytes() for x in (learned, tuned))
-            rows.append((part, block.as_py(), tuning.as_py(), to_bytes(keys[own]), *totals, None))
+            totals = (counts_to_bytes(x[own]) for x in (learned, tuned))
+            rows.append((part, block.as_py(), tuning.as_py(), to_bytes(keys[own], width), *totals, None))
         kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
         return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=schema.names)
 
@@ -185,12 +211,16 @@ class Shares:
 
 def block_shares(texts: pa.Table, totals: pa.Table, bits: int, n_words: int, set_aside: bool) -> Shares:
     """Shares by the whole corpus's counts; with ``set_aside``, without the tuning documents' own."""
-    sizes, keys, places, learned, tuned = own_counts(texts, bits)
-    for part, data, *counts in zip(*(totals.column(c).to_pylist() for c in ("part", "keys", "learned", "tuned"))):
-        at = np.searchsorted(keys, from_bytes(data, part))
-        learned[at], tuned[at] = (np.frombuffer(c, np.uint32) for c in counts)
-    counts = (learned - tuned if set_aside else learned)[places]
-    single, pairs = np.split(counts, 2)
+    sizes, own = tallies(texts, bits)
+    received = list(zip(*(totals.column(c).to_pylist() for c in ("part", "keys", "learned", "tuned"))))
+    found = []
+    for kind, (width, t) in enumerate(zip((_WORD_BYTES, _PAIR_BYTES), own)):
+        for part, data, *counts in received:
+            if part >> _PART_BITS == kind:
+                at = np.searchsorted(t.keys, from_bytes(data, part & (1 << _PART_BITS) - 1, width))
+                t.learned[at], t.tuned[at] = map(counts_from_bytes, counts)
+        found.append((t.learned - t.tuned if set_aside else t.learned)[t.places])
+    single, pairs = found
     ends = np.cumsum(sizes) - 1
     before = np.roll(single, 1)
     before[ends + 1 - sizes] = single[ends]  # end marks are as many as beginnings
@@ -264,9 +294,9 @@ def in_blocks(docs: DataFrame) -> DataFrame:
     except AnalysisException:
         docs = written(docs, "texts")
     number = F.floor(F.col("_metadata.row_index") / BLOCK_ROWS)
-    return docs.withColumns({
-        "_block": F.xxhash64("_metadata.file_path", number), "_tuning": number % TUNING_BLOCKS == 0,
-    })
+    docs = docs.withColumn("_block", F.xxhash64("_metadata.file_path", number))
+    first = docs.agg(F.min("_block")).first()[0]
+    return docs.withColumn("_tuning", (F.col("_block") % TUNING_BLOCKS == 0) | (F.col("_block") == F.lit(first)))
 
 
 def score_texts(docs: DataFrame, learn: Column, set_aside: Column, text_column: str = "text") -> DataFrame:
@@ -282,7 +312,7 @@ def score_texts(docs: DataFrame, learn: Column, set_aside: Column, text_column:
     added = StructType.fromDDL("n_tokens long, n_known long, train_tokens long, base_score double, score double")
     kept = [c for c in docs.columns if c.lower() not in {text_column.lower(), *added.names}]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = max(1, (parts - 1).bit_length())
+    bits = min(max(1, (parts - 1).bit_length()), _PART_BITS)
     blocks = in_blocks(docs).select(
         *kept, F.col(text_column).alias("_text"), "_block", "_tuning",
         F.coalesce(learn, F.lit(False)).alias("_learn"),

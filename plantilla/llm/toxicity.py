@@ -28,8 +28,10 @@ ORDER = 6
 DISCOUNT = 0.75
 PASSAGE_WORDS = 3
 THRESHOLD = 0.7
-# Labelled documents of each class to learn spelling from, and as many again to set the threshold.
-SAMPLE_DOCUMENTS = 2000
+# Labelled documents of each class: three quarters to learn spelling from, the rest to set the threshold.
+SAMPLE_DOCUMENTS = 3000
+# Ordinary documents are many times as frequent as toxic ones.
+FALSE_ALARM = 10
 
 _WORD = re.compile(r"[^\W\d_]+")
 _REMEMBERED_WORDS = 500_000
@@ -123,25 +125,26 @@ class Scale:
 
 
 def fit_scale(toxic: np.ndarray, ordinary: np.ndarray) -> Scale:
-    """The cut with the fewest mistakes on either class, in the middle of its gap."""
+    """The cut with the least mistakes, in the middle of its gap; a false alarm weighs ``FALSE_ALARM`` misses."""
     values = np.sort(np.concatenate([toxic, ordinary]))
     cuts = (values[1:] + values[:-1]) / 2
     missed = np.searchsorted(np.sort(toxic), cuts) / len(toxic)
     raised = 1 - np.searchsorted(np.sort(ordinary), cuts) / len(ordinary)
-    best = np.flatnonzero(missed + raised <= (missed + raised).min() + 1e-12)
+    cost = missed + FALSE_ALARM * raised
+    best = np.flatnonzero(cost <= cost.min() + 1e-12)
     return Scale(float(cuts[best].mean()), max(float(ordinary.std()), 1e-3))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, id_column: str, text_column: str) -> DataFrame:
     """Up to ``per_class`` labelled documents of each class, as ``id, toxic, part, text``.
 
-    They are the first by a hash of the id; every other one is in part 1. Where a
+    They are the first by a hash of the id; every fourth is in part 1. Where a
     document has several labels it is toxic if one says so.
     """
     one = labels.where("toxic IS NOT NULL").groupBy(F.col(id_column).alias("id")).agg(F.max("toxic").alias("toxic"))
     keyed = one.withColumn("key", F.xxhash64("id", F.lit(1)))
     chosen = [r for c in (0, 1) for r in keyed.where(F.col("toxic") == c).orderBy("key", "id").limit(per_class).collect()]
-    chosen = [(r["id"], r["toxic"], i % 2) for i, r in enumerate(chosen) if r["id"] is not None]
+    chosen = [(r["id"], r["toxic"], int(i % 4 == 3)) for i, r in enumerate(chosen) if r["id"] is not None]
     kept = docs.sparkSession.createDataFrame(chosen, "id long, toxic int, part int")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return texts.join(F.broadcast(kept), "id")
@@ -154,10 +157,10 @@ def train(
     """Models and scale from labelled documents; None unless both classes have some.
 
     ``labels`` has ``toxic`` (0 or 1) by document id. At most ``sample_documents``
-    of each class are learned from, and as many set the scale. A word counts once
+    of each class are used: most to learn from, the rest to set the scale. A word counts once
     a document, so that a long or repetitive one does not speak for its class.
     """
-    sample = labelled_sample(docs, labels, 2 * sample_documents, id_column, text_column)
+    sample = labelled_sample(docs, labels, sample_documents, id_column, text_column)
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))))
     counts = (
         sample.where("part = 0").dropDuplicates(["text"]).select("toxic", words.alias("word"))
