@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from plantilla.llm.batches import runs
 from plantilla.llm.storage import written
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 2048
 RUN_BYTES = 500_000
 # The documents that set the weights come from one block in so many, and from the first.
 TUNING_BLOCKS = 16
