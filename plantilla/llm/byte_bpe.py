@@ -76,11 +76,12 @@ def encoder(content: bytes, split: str = SPLIT) -> PieceEncoder:
     whole = {shown(t): [i] for i, t in enumerate(tokens)}  # a pre-token in the vocabulary is that token
     pattern = regex.compile(split)
 
-    def encode(texts: list[str]) -> list[np.ndarray]:
+    def encode(texts: list[str], words: bool) -> list[bytes]:
         parts = [[shown(p.encode()) for p in pattern.findall(t)] for t in texts]
-        new = list({p for ps in parts for p in ps} - whole.keys())
-        ids = whole | dict(zip(new, model.encode(new, num_threads=1)))
-        return [np.array([i for p in ps for i in ids[p]], np.uint32) for ps in parts]
+        distinct = {p for ps in parts for p in ps}
+        new = list(distinct - whole.keys())
+        ids = {p: whole[p] for p in distinct & whole.keys()} | dict(zip(new, model.encode(new, num_threads=1)))
+        return [np.array([i for p in ps for i in ids[p]], np.uint32).tobytes() for ps in parts]
 
     return PieceEncoder(encode)
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from plantilla.llm.batches import append_columns, lists
-from plantilla.llm.pieces import PieceEncoder, is_word
+from plantilla.llm.pieces import PieceEncoder
 from plantilla.llm.storage import written
 
 # Pieces packed together. One group leaves about one sequence half full.
@@ -90,18 +90,18 @@ def encoder(definition: bytes) -> PieceEncoder:
     def ids(texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def encode(pieces: list[str]) -> list[np.ndarray]:
-        found = dict.fromkeys(pieces)
-        words = [p for p in pieces if is_word(p)]
-        for start in range(0, len(words), 5000):  # a call for each word would cost more than its tokens
-            some = words[start : start + 5000]
+    def encode(pieces: list[str], words: bool) -> list[bytes]:
+        if not words:
+            return [i.tobytes() for i in ids(pieces)]
+        found = []
+        for start in range(0, len(pieces), 5000):  # a call for each word would cost more than its tokens
+            some = pieces[start : start + 5000]
             together = ids(["".join(some)])[0]
             ends = np.cumsum([len(p.encode()) for p in some])
-            cuts = np.searchsorted(np.cumsum(sizes[together]), ends) + 1
-            found.update(zip(some, np.split(together, cuts[:-1])))
-        others = [p for p in pieces if found[p] is None]
-        found.update(zip(others, ids(others)))
-        return [found[p] for p in pieces]
+            cuts = (4 * np.searchsorted(np.cumsum(sizes[together]), ends) + 4).tolist()
+            data = together.tobytes()
+            found += [data[a:b] for a, b in zip([0, *cuts], cuts)]
+        return found
 
     return PieceEncoder(encode)
 

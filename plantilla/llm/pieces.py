@@ -17,9 +17,13 @@ ASCII_SPACE = " \t\n\r\x0b\x0c"
 
 
 class PieceEncoder:
-    """Ids of whole texts, from an ``encode`` function for a list of strings."""
+    """Ids of whole texts, from a function that encodes a list of strings, each by itself.
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[np.ndarray]], remembered: int = 400_000):
+    It gives the bytes of each string's 32-bit ids, and is told whether all the
+    strings are words (see ``is_word``).
+    """
+
+    def __init__(self, encode: Callable[[list[str], bool], Sequence[bytes]], remembered: int = 700_000):
         self.encode = encode
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
@@ -29,11 +33,12 @@ class PieceEncoder:
         if len(self.known) > self.remembered:
             self.known.clear()
             self.unsafe.clear()
-        new = list(pieces - self.known.keys())
-        for piece, ids in zip(new, self.encode(new), strict=True):
-            self.known[piece] = ids.astype(np.uint32).tobytes()
-            if piece == " " or piece[1:2].isspace() or piece[-1:].isspace():
-                self.unsafe.add(piece)
+        new = pieces - self.known.keys()
+        words = [p for p in new if is_word(p)]
+        others = list(new.difference(words))
+        self.known.update(zip(words, self.encode(words, True), strict=True))
+        self.known.update(zip(others, self.encode(others, False), strict=True))
+        self.unsafe.update(p for p in others if p == " " or p[1:2].isspace() or p[-1:].isspace())
 
     def counts(self, pieces: list[str]) -> np.ndarray:
         """The number of ids of each piece by itself."""
@@ -48,10 +53,10 @@ class PieceEncoder:
         found = []
         for text, pieces, tail in zip(texts, cut, tails):
             if "\0" in text or not self.unsafe.isdisjoint(pieces):
-                found.append(self.encode([text])[0].astype(np.uint32))
+                ids = self.encode([text], False)[0]
             else:
                 ids = b"".join(map(self.known.__getitem__, pieces)) + self.known[tail]
-                found.append(np.frombuffer(ids, np.uint32))
+            found.append(np.frombuffer(ids, np.uint32))
         return found
 
 
