@@ -31,9 +31,9 @@ REQUIRED_FIELDS = ["codigo_empleado", "nombres", "apellidos", "dpi", "fecha_ingr
 EMPLEADOS_COLUMNS = table("empleados").column_names
 USUARIOS_COLUMNS = table("usuarios").column_names
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DIGITS_PATTERN = r"^[0-9]+$"
-AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
+AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 # Outcomes of employee requests.
 INVALID = "dato_invalido"
