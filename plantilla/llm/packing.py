@@ -24,7 +24,7 @@ from plantilla.llm.pieces import PieceEncoder
 from plantilla.llm.storage import written
 
 # Pieces packed together. One group leaves about one sequence half full.
-GROUP_PIECES = 10_000
+GROUP_PIECES = 5_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ def encoder(definition: bytes) -> PieceEncoder:
         sizes[i] = len(token)  # a character stands for a byte
 
     def ids(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(pieces: list[str], words: bool) -> list[bytes]:
         if not words:

@@ -23,7 +23,7 @@ class PieceEncoder:
     strings are words (see ``is_word``).
     """
 
-    def __init__(self, encode: Callable[[list[str], bool], Sequence[bytes]], remembered: int = 700_000):
+    def __init__(self, encode: Callable[[list[str], bool], Sequence[bytes]], remembered: int = 400_000):
         self.encode = encode
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
@@ -31,8 +31,8 @@ class PieceEncoder:
 
     def learn(self, pieces: set[str]) -> None:
         if len(self.known) > self.remembered:
-            self.known.clear()
-            self.unsafe.clear()
+            self.known = {p: self.known[p] for p in pieces & self.known.keys()}
+            self.unsafe &= pieces
         new = pieces - self.known.keys()
         words = [p for p in new if is_word(p)]
         others = list(new.difference(words))
