@@ -174,3 +174,52 @@ def merge_annual_bonus(
         F.lit(None).cast("string").alias("observaciones"),
     )
     return updated.unionByName(inserted).select(*BONO_14_COLUMNS)
+
+
+_TOTAL = "decimal(26,2)"
+
+
+def payroll_cost_by_department(nomina: DataFrame, empleados: DataFrame, puestos: DataFrame) -> DataFrame:
+    """Staff paid, earnings, deductions and employer contributions per department and month.
+
+    Payroll is summed per employee and month before the department is looked up,
+    so the join carries one row for each. Amounts that are NULL count as zero;
+    payroll without a department forms its own group.
+    """
+    amounts = {
+        "total_ingresos": ["total_ingresos"],
+        "total_deducciones": ["total_deducciones"],
+        "aportes_patronales": ["igss_patronal", "irtra", "intecap"],
+        "salario_liquido": ["salario_liquido"],
+    }
+    zero = F.lit(0).cast("decimal(10,2)")
+    paid = nomina.groupBy("id_empleado", "anio", "mes").agg(*(
+        F.sum(sum(F.coalesce(c, zero) for c in columns)).cast(_TOTAL).alias(name) for name, columns in amounts.items()
+    ))
+    place = empleados.select("id_empleado", "id_puesto").join(puestos.select("id_puesto", "id_departamento"), "id_puesto")
+    grouped = paid.join(place, "id_empleado", "left").groupBy("id_departamento", "anio", "mes").agg(
+        F.countDistinct("id_empleado").alias("empleados"), *(F.sum(a).cast(_TOTAL).alias(a) for a in amounts)
+    )
+    total = (F.col("total_ingresos") + F.col("aportes_patronales")).cast(_TOTAL)
+    return grouped.select(
+        "id_departamento", "anio", "mes", "empleados", "total_ingresos", "total_deducciones", "aportes_patronales",
+        total.alias("costo_total"), "salario_liquido",
+    )
+
+
+def overtime_by_employee_month(asistencia: DataFrame, nomina: DataFrame) -> DataFrame:
+    """Overtime hours by attendance and by payroll, and overtime pay, per employee and month.
+
+    A month that only one table has is NULL in the other's columns.
+    """
+    keys = ["id_empleado", "anio", "mes"]
+    worked = asistencia.groupBy("id_empleado", F.year("fecha").alias("anio"), F.month("fecha").alias("mes")).agg(
+        F.sum("horas_extra").cast(_TOTAL).alias("horas_extra_asistencia")
+    )
+    paid = nomina.groupBy(*keys).agg(
+        F.sum("horas_extra").cast(_TOTAL).alias("horas_extra_nomina"),
+        F.sum("horas_extra_pago").cast(_TOTAL).alias("pago_horas_extra"),
+    )
+    zero = F.lit(0).cast(_TOTAL)
+    apart = F.coalesce("horas_extra_asistencia", zero) - F.coalesce("horas_extra_nomina", zero)
+    return worked.join(paid, keys, "full").withColumn("diferencia_horas", apart.cast(_TOTAL))

@@ -61,3 +61,13 @@ def annual_bonus_run(
     merged = ops.merge_annual_bonus(t.bono_14, ops.annual_bonus(t.empleados, t.nomina, year), calculated_on)
     write_snapshot(merged, root, "bono_14", schema_name="bono_14")
     return read_snapshot(spark, root, "bono_14")
+
+
+def payroll_cost_by_department(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return ops.payroll_cost_by_department(t.nomina, t.empleados, t.puestos)
+
+
+def overtime_by_employee_month(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return ops.overtime_by_employee_month(t.asistencia, t.nomina)

@@ -62,3 +62,11 @@ def monthly_hours_by_department(spark: SparkSession, location: str) -> DataFrame
 def attendance_hours_quantiles(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return ops.attendance_hours_quantiles(t.asistencia, t.empleados, t.puestos)
+
+
+def count_pending_leave(spark: SparkSession, location: str) -> DataFrame:
+    return ops.count_pending_leave(Tables(spark, location).permisos)
+
+
+def count_current_vacations(spark: SparkSession, location: str) -> DataFrame:
+    return ops.count_current_vacations(Tables(spark, location).vacaciones)
