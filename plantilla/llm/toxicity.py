@@ -80,6 +80,7 @@ class SpellingModels:
         self.shared = Counts(before)
         self.letters = 1 + sum(len(s) == 1 for s in before)
         self.known: dict[str, tuple[float, int]] = {}
+        self.ratios: dict[str, float] = {}
 
     def continuation(self, s: str) -> float:
         return self.shared.interpolate(s, self.continuation(s[1:])) if s else 1 / self.letters
@@ -89,6 +90,14 @@ class SpellingModels:
             s = s[1:]
         return model.interpolate(s, self.continuation(s[1:]))
 
+    def ratio(self, s: str) -> float:
+        """Toxic less ordinary log-likelihood of the last character of ``s``; words share most of these."""
+        if s not in self.ratios:
+            if len(self.ratios) > _REMEMBERED_WORDS:
+                self.ratios.clear()
+            self.ratios[s] = log(self.likelihood(self.toxic, s) / self.likelihood(self.ordinary, s))
+        return self.ratios[s]
+
     def compare(self, word: str) -> tuple[float, int]:
         """Toxic less ordinary log-likelihood of a word, and its length with the end mark."""
         if word not in self.known:
@@ -96,8 +105,7 @@ class SpellingModels:
                 self.known.clear()
             marked = f"^{word}$"
             ends = [marked[max(0, e - ORDER) : e] for e in range(2, len(marked) + 1)]
-            ratio = sum(log(self.likelihood(self.toxic, s) / self.likelihood(self.ordinary, s)) for s in ends)
-            self.known[word] = ratio, len(ends)
+            self.known[word] = sum(map(self.ratio, ends)), len(ends)
         return self.known[word]
 
     def worst_passage(self, text: str) -> float:
