@@ -19,10 +19,12 @@ from dataclasses import dataclass, field
 from math import log
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantilla.llm.batches import append_columns
+from plantilla.llm.storage import written
 
 ORDER = 6
 DISCOUNT = 0.75
@@ -34,18 +36,15 @@ SAMPLE_DOCUMENTS = 2000
 FALSE_ALARM = 10
 
 _WORD = re.compile(r"[^\W\d_]+")
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED = 500_000
 
 
-def word_ngrams(words: dict[str, int]) -> Counter[str]:
-    """Counts of all sequences of up to ``ORDER`` characters that end inside a word or at its end."""
-    found: Counter[str] = Counter()
-    for word, n in words.items():
-        marked = f"^{word}$"
-        for end in range(2, len(marked) + 1):
-            for start in range(max(0, end - ORDER), end):
-                found[marked[start:end]] += n
-    return found
+def word_ngrams(word: Column) -> Column:
+    """All sequences of up to ``ORDER`` characters that end inside a word or at its end."""
+    marked = F.concat(F.lit("^"), word, F.lit("$"))
+    ends = F.sequence(F.lit(2), F.length(marked))
+    starts = lambda end: F.sequence(F.greatest(end - ORDER + 1, F.lit(1)), end)
+    return F.flatten(F.transform(ends, lambda e: F.transform(starts(e), lambda s: F.substring(marked, s, e - s + 1))))
 
 
 @dataclass
@@ -71,53 +70,59 @@ class Counts:
 
 
 class SpellingModels:
-    """The toxic and the ordinary model, from word counts of either class."""
+    """The toxic and the ordinary model, from counts of character sequences in either class."""
 
     def __init__(self, toxic: dict[str, int], ordinary: dict[str, int]):
-        counted = word_ngrams(toxic), word_ngrams(ordinary)
-        self.toxic, self.ordinary = map(Counts, counted)
-        before = Counter(s[1:] for s in counted[0].keys() | counted[1].keys() if len(s) > 1)
+        self.toxic, self.ordinary = Counts(toxic), Counts(ordinary)
+        before = Counter(s[1:] for s in toxic.keys() | ordinary.keys() if len(s) > 1)
         self.shared = Counts(before)
         self.letters = 1 + sum(len(s) == 1 for s in before)
-        self.known: dict[str, tuple[float, int]] = {}
+        self.words: dict[str, float] = {}
         self.ratios: dict[str, float] = {}
+        self.shares: dict[str, float] = {"": 1 / self.letters}
 
     def continuation(self, s: str) -> float:
-        return self.shared.interpolate(s, self.continuation(s[1:])) if s else 1 / self.letters
+        share = self.shares.get(s)
+        if share is None:
+            share = self.shares[s] = self.shared.interpolate(s, self.continuation(s[1:]))
+        return share
 
     def likelihood(self, model: Counts, s: str) -> float:
         while len(s) > 1 and s[:-1] not in model.total:
             s = s[1:]
         return model.interpolate(s, self.continuation(s[1:]))
 
-    def ratio(self, s: str) -> float:
-        """Toxic less ordinary log-likelihood of the last character of ``s``; words share most of these."""
-        if s not in self.ratios:
-            if len(self.ratios) > _REMEMBERED_WORDS:
-                self.ratios.clear()
-            self.ratios[s] = log(self.likelihood(self.toxic, s) / self.likelihood(self.ordinary, s))
-        return self.ratios[s]
-
-    def compare(self, word: str) -> tuple[float, int]:
-        """Toxic less ordinary log-likelihood of a word, and its length with the end mark."""
-        if word not in self.known:
-            if len(self.known) > _REMEMBERED_WORDS:
-                self.known.clear()
-            marked = f"^{word}$"
-            ends = [marked[max(0, e - ORDER) : e] for e in range(2, len(marked) + 1)]
-            self.known[word] = sum(map(self.ratio, ends)), len(ends)
-        return self.known[word]
-
-    def worst_passage(self, text: str) -> float:
-        """The largest log-likelihood difference per character of any passage; 0 without words."""
-        words = _WORD.findall(text.lower())
-        if not words:
-            return 0.0
-        sums = np.zeros((len(words) + 1, 2))
-        np.cumsum([self.compare(w) for w in words], axis=0, out=sums[1:])
-        width = min(PASSAGE_WORDS, len(words))
-        ratio, length = (sums[width:] - sums[:-width]).T
-        return float((ratio / length).max())
+    def learn(self, words: set[str]) -> None:
+        """Remember each word's toxic less ordinary log-likelihood; words share most of their sequences."""
+        if len(self.words) > _REMEMBERED:
+            self.words.clear()
+        if len(self.ratios) > _REMEMBERED:
+            self.ratios.clear()
+            self.shares = {"": 1 / self.letters}
+        ratios = self.ratios
+        for word in words - self.words.keys():
+            marked, total = f"^{word}$", 0.0
+            for end in range(2, len(marked) + 1):
+                s = marked[end - ORDER if end > ORDER else 0 : end]
+                ratio = ratios.get(s)
+                if ratio is None:
+                    ratio = ratios[s] = log(self.likelihood(self.toxic, s) / self.likelihood(self.ordinary, s))
+                total += ratio
+            self.words[word] = total
+
+    def worst_passages(self, texts: list[str]) -> list[float]:
+        """For each text the largest log-likelihood difference per character of any passage; 0 without words."""
+        found = [_WORD.findall(t.lower()) for t in texts]
+        self.learn(set().union(*found))
+        worst = []
+        for words in found:
+            n, width = len(words), min(PASSAGE_WORDS, len(words))
+            sums = np.zeros((2, n + 1))
+            np.cumsum(np.fromiter(map(self.words.__getitem__, words), float, n), out=sums[0, 1:])
+            np.cumsum(np.fromiter(map(len, words), float, n) + 1, out=sums[1, 1:])  # with the end mark
+            ratio, length = sums[:, width:] - sums[:, : n + 1 - width]
+            worst.append(float((ratio / length).max()) if n else 0.0)
+        return worst
 
 
 @dataclass(frozen=True)
@@ -168,20 +173,27 @@ def train(
     of each class are used: most to learn from, the rest to set the scale. A word counts once
     a document, so that a long or repetitive one does not speak for its class.
     """
-    sample = labelled_sample(docs, labels, sample_documents, id_column, text_column)
+    sample = written(labelled_sample(docs, labels, sample_documents, id_column, text_column), "labelled")
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))))
+    toxic, ordinary = F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")
     counts = (
         sample.where("part = 0").dropDuplicates(["text"]).select("toxic", words.alias("word"))
-        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
-        .collect()
+        .groupBy("word").agg(toxic, ordinary)
+        .select("toxic", "ordinary", F.explode(word_ngrams(F.col("word"))).alias("sequence"))
+        .groupBy("sequence").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+        .toArrow()
     )
-    toxic = {r["word"]: r["toxic"] for r in counts if r["toxic"]}
-    ordinary = {r["word"]: r["ordinary"] for r in counts if r["ordinary"]}
-    if not toxic or not ordinary:
+    seen = {
+        c: dict(zip(*(rows.column(n).to_pylist() for n in ("sequence", c))))
+        for c in ("toxic", "ordinary")
+        for rows in [counts.filter(pc.greater(counts.column(c), 0))]
+    }
+    if not seen["toxic"] or not seen["ordinary"]:
         return None
-    models = SpellingModels(toxic, ordinary)
-    tried = compare_texts(sample.where("part = 1").select("toxic", "text"), models, "text").select("toxic", "difference")
-    found = {c: np.array([r["difference"] for r in tried.where(F.col("toxic") == c).collect()]) for c in (0, 1)}
+    models = SpellingModels(**seen)
+    tried = compare_texts(sample.where("part = 1").select("toxic", "text"), models, "text")
+    rows = tried.select("toxic", "difference").collect()
+    found = {c: np.array([r["difference"] for r in rows if r["toxic"] == c]) for c in (0, 1)}
     if not len(found[0]) or not len(found[1]):
         return None
     return models, fit_scale(found[1], found[0])
@@ -193,7 +205,7 @@ def compare_texts(docs: DataFrame, models: SpellingModels, text_column: str) ->
 
     def make():
         own = shared.value
-        return lambda texts: ([own.worst_passage(t) for t in texts],)
+        return lambda texts: (own.worst_passages(texts),)
 
     return append_columns(docs, [text_column], "difference double", make)
 
@@ -216,7 +228,7 @@ def score_toxicity(
         own = shared.value
 
         def score(texts: list[str]):
-            scores = [scale.score(own.worst_passage(t)) for t in texts]
+            scores = [scale.score(d) for d in own.worst_passages(texts)]
             return scores, [int(s >= THRESHOLD) for s in scores]
 
         return score
