@@ -13,7 +13,6 @@ from plantilla.operators.sql_surface import register_sql as register_views
 from plantilla.schema import STORED_TABLES, table
 from plantilla.session import tables_root
 from plantilla.sources.loading import bulk_load as load_rows
-from plantilla.sources.snapshots import latest_version, read_snapshot
 from plantilla.sources.snapshots import write_snapshot as write_version
 from plantilla.sources.tables import Tables
 
@@ -50,16 +49,16 @@ def bulk_load(spark: SparkSession, location: str, now: dt.datetime = LOAD_TIME)
 
 def write_snapshot(spark: SparkSession, location: str, output_root: str | None = None) -> DataFrame:
     """Write the attendance, employee, account and bonus tables as new
-    versions and check the round trip: per table the version written, its
+    versions of ``<table>_snapshot`` and check the round trip: per table the version written, its
     rows as read back and the rows that differ from the source (0)."""
     root = output_root or tables_root(spark)
     t = Tables(spark, location)
     parts = []
     for name in ("asistencia", "empleados", "usuarios", "bono_14"):
         source = t[name]
-        write_version(source, root, name, schema_name=name)
-        version = latest_version(spark, root, name)
-        back = read_snapshot(spark, root, name, version).select(*table(name).column_names)
+        path = write_version(source, root, f"{name}_snapshot", schema_name=name)
+        version = int(path.rpartition("=")[2])
+        back = spark.read.parquet(path).select(*table(name).column_names)
         diff = source.exceptAll(back).unionByName(back.exceptAll(source))
         flags = back.select(F.lit(1).alias("r"), F.lit(0).alias("d")).unionByName(
             diff.select(F.lit(0).alias("r"), F.lit(1).alias("d"))

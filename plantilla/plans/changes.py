@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantilla.operators import changes as ops
 from plantilla.operators import logins
 from plantilla.session import tables_root
-from plantilla.sources.snapshots import read_snapshot, write_snapshot
+from plantilla.sources.snapshots import write_snapshot
 from plantilla.sources.tables import Tables
 
 
@@ -16,9 +16,16 @@ def normalize_employees(spark: SparkSession, location: str) -> DataFrame:
     return ops.normalize_employees(Tables(spark, location).employee_requests)
 
 
-def insert_employees(spark: SparkSession, location: str) -> DataFrame:
+def insert_employees(spark: SparkSession, location: str, output_root: str | None = None) -> DataFrame:
+    """Decide every creation request and write the employee table with the
+    created ones appended (``employees_after_inserts``). Returns the decisions."""
+    root = output_root or tables_root(spark)
     t = Tables(spark, location)
-    return ops.insert_employees(t.employee_requests, t.empleados, t.puestos)
+    decisions = ops.insert_employees_decisions(t.employee_requests, t.empleados, t.puestos)
+    decisions = spark.read.parquet(write_snapshot(decisions, root, "insert_decisions"))
+    new_table = t.empleados.unionByName(ops.created_employee_rows(decisions))
+    write_snapshot(new_table, root, "employees_after_inserts", schema_name="empleados")
+    return decisions.select("seq", "id_empleado", "codigo_empleado", "resultado")
 
 
 def update_employees(spark: SparkSession, location: str) -> DataFrame:
@@ -45,21 +52,20 @@ def assign_ids(spark: SparkSession, location: str) -> DataFrame:
 def account_provisioning(spark: SparkSession, location: str, output_root: str | None = None) -> DataFrame:
     """Create accounts from the requests in arrival order and persist: the
     refused requests with their message (``account_rejects``), one
-    ``CREAR_USUARIO`` audit row per account (``log_actividades``) and the new
-    ``usuarios``. Returns the new account table as written."""
+    ``CREAR_USUARIO`` audit row per account (added to the log
+    ``log_actividades``) and the new accounts (``accounts_after_provisioning``). Returns the new account table as written."""
     root = output_root or tables_root(spark)
     t = Tables(spark, location)
     decisions = ops.create_users_decisions(t.account_requests, t.usuarios, t.roles, t.empleados)
-    write_snapshot(decisions.select("seq", "username", "id_usuario", "resultado"), root, "account_decisions")
-    decided = read_snapshot(spark, root, "account_decisions")
+    decisions = decisions.select("seq", "username", "id_usuario", "resultado")
+    decided = spark.read.parquet(write_snapshot(decisions, root, "account_decisions"))
     full = ops.distinct_requests(t.account_requests).join(
         decided.select("seq", "id_usuario", "resultado"), "seq"
     )
     write_snapshot(full.filter(F.col("resultado") != ops.ACCOUNT_CREATED), root, "account_rejects")
     write_snapshot(ops.account_audit_rows(full), root, "log_actividades")
     new_table = t.usuarios.unionByName(ops.created_account_rows(full))
-    write_snapshot(new_table, root, "usuarios", schema_name="usuarios")
-    return read_snapshot(spark, root, "usuarios")
+    return spark.read.parquet(write_snapshot(new_table, root, "accounts_after_provisioning", schema_name="usuarios"))
 
 
 def audit_log(spark: SparkSession, location: str) -> DataFrame:
@@ -81,5 +87,4 @@ def employee_maintenance(spark: SparkSession, location: str, output_root: str |
     t = Tables(spark, location)
     new_table, decisions = maintenance.employee_maintenance(t.employee_requests, t.empleados, t.puestos)
     write_snapshot(decisions, root, "employee_decisions")
-    write_snapshot(new_table, root, "empleados", schema_name="empleados")
-    return read_snapshot(spark, root, "empleados")
+    return spark.read.parquet(write_snapshot(new_table, root, "empleados", schema_name="empleados"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plantilla.operators import integrity as ops
 from plantilla.schema import STORED_TABLES
 from plantilla.session import tables_root
-from plantilla.sources.snapshots import read_snapshot, write_snapshot
+from plantilla.sources.snapshots import write_snapshot
 from plantilla.sources.tables import Tables
 
 
@@ -35,8 +35,8 @@ def check_domains(spark: SparkSession, location: str) -> DataFrame:
 def integrity_audit(spark: SparkSession, location: str, output_root: str | None = None) -> DataFrame:
     """Write the integrity report as a table version and return it as written."""
     root = output_root or tables_root(spark)
-    write_snapshot(ops.integrity_audit(stored_tables(spark, location)), root, "integrity_audit")
-    return read_snapshot(spark, root, "integrity_audit")
+    report = ops.integrity_audit(stored_tables(spark, location))
+    return spark.read.parquet(write_snapshot(report, root, "integrity_audit"))
 
 
 def apply_delete_rules(spark: SparkSession, location: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantilla.operators import payroll as ops
 from plantilla.session import tables_root
-from plantilla.sources.snapshots import read_snapshot, write_snapshot
+from plantilla.sources.snapshots import write_snapshot
 from plantilla.sources.tables import Tables
 
 AS_OF = dt.date(2024, 6, 30)
@@ -28,8 +28,14 @@ def igss_by_department(spark: SparkSession, location: str) -> DataFrame:
     return ops.igss_by_department(t.empleados, t.puestos)
 
 
-def annual_bonus(spark: SparkSession, location: str, year: int = BONUS_YEAR) -> DataFrame:
+def annual_bonus(
+    spark: SparkSession, location: str, year: int = BONUS_YEAR, output_root: str | None = None
+) -> DataFrame:
+    """The year's bonus for everyone with usable payroll; the others are
+    written as ``annual_bonus_rejects``."""
     t = Tables(spark, location)
+    rejects = ops.annual_bonus_rejects(t.empleados, t.nomina, year)
+    write_snapshot(rejects, output_root or tables_root(spark), "annual_bonus_rejects")
     return ops.annual_bonus(t.empleados, t.nomina, year)
 
 
@@ -59,8 +65,7 @@ def annual_bonus_run(
     t = Tables(spark, location)
     write_snapshot(ops.annual_bonus_rejects(t.empleados, t.nomina, year), root, "annual_bonus_rejects")
     merged = ops.merge_annual_bonus(t.bono_14, ops.annual_bonus(t.empleados, t.nomina, year), calculated_on)
-    write_snapshot(merged, root, "bono_14", schema_name="bono_14")
-    return read_snapshot(spark, root, "bono_14")
+    return spark.read.parquet(write_snapshot(merged, root, "bono_14", schema_name="bono_14"))
 
 
 def payroll_cost_by_department(spark: SparkSession, location: str) -> DataFrame:

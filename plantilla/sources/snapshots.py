@@ -65,6 +65,17 @@ def version_path(root: str, name: str, version: int) -> str:
     return f"{root.rstrip('/')}/{name}/v={version}"
 
 
+def claim_version(spark: SparkSession, root: str, name: str) -> int:
+    """A version number above all committed ones that no other writer holds."""
+    latest = latest_version(spark, root, name)
+    version = 0 if latest is None else latest + 1
+    while True:
+        fs, claim = _fs(spark, f"{root.rstrip('/')}/{name}/_claim-{version}")
+        if fs.createNewFile(claim):
+            return version
+        version += 1
+
+
 def write_snapshot(
     df: DataFrame,
     root: str,
@@ -75,15 +86,15 @@ def write_snapshot(
 ) -> str:
     """Write ``df`` as a new version of table ``name`` and return its path.
 
-    ``version`` defaults to one above the latest committed version; a caller
+    ``version`` defaults to the next number, claimed so that two writers never
+    share one; read back the returned path to see exactly these rows. A caller
     that needs idempotent retries (a streaming batch) passes its own number,
     and rewriting the same number replaces that version's files only.
     ``schema_name`` conforms the columns to a registered table first.
     """
     spark = df.sparkSession
     if version is None:
-        latest = latest_version(spark, root, name)
-        version = 0 if latest is None else latest + 1
+        version = claim_version(spark, root, name)
     if schema_name:
         df = conform(df, schema_name)
     path = version_path(root, name, version)
@@ -101,3 +112,11 @@ def read_snapshot(spark: SparkSession, root: str, name: str, version: int | None
         if version is None:
             raise FileNotFoundError(f"no committed version of {name!r} under {root}")
     return spark.read.parquet(version_path(root, name, version))
+
+
+def read_log(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All rows of a table that only grows: each of its versions holds the rows one job added."""
+    versions = committed_versions(spark, root, name)
+    if not versions:
+        raise FileNotFoundError(f"no committed version of {name!r} under {root}")
+    return spark.read.parquet(*(version_path(root, name, v) for v in versions))
