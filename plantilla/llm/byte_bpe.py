@@ -12,7 +12,9 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Callable
+from contextlib import suppress
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -73,15 +75,28 @@ def encoder(content: bytes, split: str = SPLIT) -> PieceEncoder:
     """The encoder for a rank file's content; a worker builds it once."""
     tokens = read_ranks(content)
     model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(tokens))
-    whole = {shown(t): [i] for i, t in enumerate(tokens)}  # a pre-token in the vocabulary is that token
     pattern = regex.compile(split)
-
-    def encode(texts: list[str], words: bool) -> list[bytes]:
-        parts = [[shown(p.encode()) for p in pattern.findall(t)] for t in texts]
-        distinct = {p for ps in parts for p in ps}
-        new = list(distinct - whole.keys())
-        ids = {p: whole[p] for p in distinct & whole.keys()} | dict(zip(new, model.encode(new, num_threads=1)))
-        return [np.array([i for p in ps for i in ids[p]], np.uint32).tobytes() for ps in parts]
+    whole = {}  # a pre-token in the vocabulary is that token
+    for i, token in enumerate(tokens):
+        with suppress(UnicodeDecodeError):
+            whole[token.decode()] = [i]
+
+    def parts_and_ids(text: str) -> tuple[list[str], list[list[int]]]:
+        parts = pattern.findall(text)
+        new = list({p for p in parts if p not in whole})
+        ids = dict(zip(new, model.encode([shown(p.encode()) for p in new], num_threads=1)))
+        return parts, [whole.get(p) or ids[p] for p in parts]
+
+    def encode(pieces: list[str], words: bool) -> list[bytes]:
+        if not words:
+            return [np.array([i for ids in parts_and_ids(p)[1] for i in ids], np.uint32).tobytes() for p in pieces]
+        if not pieces:
+            return []
+        parts, ids = parts_and_ids("".join(pieces))  # no pre-token spans two words
+        last = np.searchsorted(np.cumsum(list(map(len, parts))), np.cumsum(list(map(len, pieces))))
+        cuts = (4 * np.cumsum(list(map(len, ids)))[last]).tolist()
+        data = np.fromiter(chain.from_iterable(ids), np.uint32).tobytes()
+        return [data[a:b] for a, b in zip([0, *cuts], cuts)]
 
     return PieceEncoder(encode)
 

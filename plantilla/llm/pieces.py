@@ -31,9 +31,9 @@ class PieceEncoder:
 
     def learn(self, pieces: set[str]) -> None:
         if len(self.known) > self.remembered:
-            self.known = {p: self.known[p] for p in pieces & self.known.keys()}
+            self.known = {p: self.known[p] for p in pieces if p in self.known}
             self.unsafe &= pieces
-        new = pieces - self.known.keys()
+        new = {p for p in pieces if p not in self.known}
         words = [p for p in new if is_word(p)]
         others = list(new.difference(words))
         self.known.update(zip(words, self.encode(words, True), strict=True))

@@ -23,8 +23,14 @@ from plantilla.llm.byte_bpe import encoder
 
 Edit = tuple[int, int, str]  # from, to, replacement
 _BORDER = re.compile(r"(?<=\S)(?= \S)")
+_WIDE_SPACE = re.compile(r"\s | (?:\s|$)|^ |\0")
 _CONTEXT = 2
-_PRIVATE = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+|\b\d(?:[ -]?\d){8,}\b")
+_PRIVATE = re.compile(r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+|\b\d(?:[ -]?\d){8,}\b")
+
+
+def split_pieces(text: str) -> list[str]:
+    """The pieces of a text; most texts have single spaces only, which need no search."""
+    return _BORDER.split(text) if _WIDE_SPACE.search(text) else text.replace(" ", "\0 ").split("\0")
 
 
 class TokenTree:
@@ -68,7 +74,7 @@ class TokenTree:
         self.pieces[a : b + 1] = [text] + [""] * (b - a)
         nodes = np.arange(self.first + a, self.first + b + 1)
         self.sums[nodes] = 0
-        self.sums[self.first + a] = len(text), count(_BORDER.split(text)).sum()
+        self.sums[self.first + a] = len(text), count(split_pieces(text)).sum()
         while nodes[0] > 1:
             nodes = np.unique(nodes // 2)
             self.sums[nodes] = self.sums[2 * nodes] + self.sums[2 * nodes + 1]
@@ -85,7 +91,9 @@ def count_tokens(docs: DataFrame, ranks: bytes, column: str = "text") -> DataFra
         encode = encoder(ranks)
 
         def count(texts: list[str]):
-            found = [encode.counts(_BORDER.split(t)) for t in texts]
+            pieces = [split_pieces(t) for t in texts]
+            tokens = encode.counts([p for ps in pieces for p in ps])
+            found = np.split(tokens, np.cumsum([len(ps) for ps in pieces])[:-1])
             return [int(f.sum()) for f in found], lists(found, pa.int32())
 
         return count
@@ -137,7 +145,7 @@ def count_after_edits(
                     tree, n, chars = None, 0, 0
                     for step in steps:
                         for edit in step(text):
-                            tree = tree or TokenTree(_BORDER.split(text), tokens.values.to_numpy())
+                            tree = tree or TokenTree(split_pieces(text), tokens.values.to_numpy())
                             chars += tree.edit(edit, count)
                             n += 1
                         text = "".join(tree.pieces) if tree else text
