@@ -40,11 +40,6 @@ class PieceEncoder:
         self.known.update(zip(others, self.encode(others, False), strict=True))
         self.unsafe.update(p for p in others if p == " " or p[1:2].isspace() or p[-1:].isspace())
 
-    def counts(self, pieces: list[str]) -> np.ndarray:
-        """The number of ids of each piece by itself."""
-        self.learn(set(pieces))
-        return np.fromiter((len(self.known[p]) for p in pieces), np.int64, len(pieces)) // 4
-
     def __call__(self, texts: Sequence[str]) -> list[np.ndarray]:
         bodies = [t.rstrip(ASCII_SPACE) for t in texts]
         tails = [t[len(b) :] for t, b in zip(texts, bodies)]

@@ -12,25 +12,47 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from plantilla.llm.batches import append_columns, lists, runs
-from plantilla.llm.byte_bpe import encoder
+from plantilla.llm.byte_bpe import SPLIT, read_ranks
 
 Edit = tuple[int, int, str]  # from, to, replacement
 _BORDER = re.compile(r"(?<=\S)(?= \S)")
-_WIDE_SPACE = re.compile(r"\s | (?:\s|$)|^ |\0")
+_NO_BORDER = re.compile(r" (?:\s|\Z|(?<=\s )|(?<=\A ))")
 _CONTEXT = 2
-_PRIVATE = re.compile(r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+|\b\d(?:[ -]?\d){8,}\b")
+_NUMBER = re.compile(r"\d(?<!\w\d)(?:[ -]?\d){8,}\b")
+_PRIVATE = re.compile(r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+|" + _NUMBER.pattern)
 
 
 def split_pieces(text: str) -> list[str]:
-    """The pieces of a text; most texts have single spaces only, which need no search."""
-    return _BORDER.split(text) if _WIDE_SPACE.search(text) else text.replace(" ", "\0 ").split("\0")
+    """The pieces of a text; where every space is a border, a plain split finds them."""
+    if "\0" in text or _NO_BORDER.search(text):
+        return _BORDER.split(text)
+    return text.replace(" ", "\0 ").split("\0")
+
+
+@lru_cache(maxsize=2)
+def counter(ranks: bytes) -> Callable[[list[str]], np.ndarray]:
+    """The function that counts the tokens of each piece of a text; a worker builds it once."""
+    tokens = read_ranks(ranks)
+    known = {t: i for i, t in enumerate(tokens)}
+    coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
+    sizes = np.array(list(map(len, tokens)))
+
+    def count(pieces: list[str]) -> np.ndarray:
+        text = "".join(pieces)
+        ends = np.cumsum(list(map(len, pieces if text.isascii() else map(str.encode, pieces))))
+        token_ends = np.cumsum(sizes[coder.encode_to_numpy(text, disallowed_special=())])
+        return np.diff(np.searchsorted(token_ends, ends, "right"), prepend=0)
+
+    return count
 
 
 class TokenTree:
@@ -88,22 +110,21 @@ def count_tokens(docs: DataFrame, ranks: bytes, column: str = "text") -> DataFra
     """
 
     def make():
-        encode = encoder(ranks)
+        count = counter(ranks)
 
-        def count(texts: list[str]):
-            pieces = [split_pieces(t) for t in texts]
-            tokens = encode.counts([p for ps in pieces for p in ps])
-            found = np.split(tokens, np.cumsum([len(ps) for ps in pieces])[:-1])
+        def counts(texts: list[str]):
+            found = [count(split_pieces(t)) for t in texts]
             return [int(f.sum()) for f in found], lists(found, pa.int32())
 
-        return count
+        return counts
 
     return append_columns(docs, [column], "n_tokens long, piece_tokens array<int>", make)
 
 
 def mask_private(text: str) -> list[Edit]:
     """Edits that put placeholders for mail addresses and long numbers, last first."""
-    found = [(*m.span(), "<mail>" if "@" in m[0] else "<number>") for m in _PRIVATE.finditer(text)]
+    pattern = _PRIVATE if "@" in text else _NUMBER
+    found = [(*m.span(), "<mail>" if "@" in m[0] else "<number>") for m in pattern.finditer(text)]
     return found[::-1]
 
 
@@ -137,7 +158,7 @@ def count_after_edits(
     schema = StructType([*kept.schema, *added])
 
     def work(batches):
-        count = encoder(ranks).counts
+        count = counter(ranks)
         for batch in batches:
             for part, (texts,) in runs(batch, [column]):
                 rows = []

@@ -134,21 +134,29 @@ def test_byte_bpe_gives_the_ids_of_tiktoken_and_decodes_to_the_text(odd):
 
 def test_token_counts_follow_random_edits():
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encode = byte_bpe.encoder(ranks)
+    encode, count = byte_bpe.encoder(ranks), token_counts.counter(ranks)
     draw = random.Random(2)
     for _ in range(60):
         text = "".join(draw.choice(["the ", "cat's", " ", "\n", "12", "'", "re", ", ", "é"]) for _ in range(draw.randrange(60)))
-        pieces = token_counts._BORDER.split(text)
-        tree = token_counts.TokenTree(pieces, encode.counts(pieces))
+        pieces = token_counts.split_pieces(text)
+        assert pieces == re.split(r"(?<=\S)(?= \S)", text)
+        tree = token_counts.TokenTree(pieces, count(pieces))
         for _ in range(8):
             a, b = sorted(draw.randrange(len(text) + 1) for _ in range(2))
             new = draw.choice(["", " ", "x", "'re", " new words ", "\n"])
-            tree.edit((a, b, new), encode.counts)
+            tree.edit((a, b, new), count)
             text = text[:a] + new + text[b:]
             assert "".join(tree.pieces) == text
             assert tree.tokens == len(encode([text])[0])
 
 
+def test_masking_finds_addresses_and_long_numbers():
+    # Made up for the test.
+    text = "to a.b@c.example or 1234 5678 9012, not a@b, x123456789 or 12345678; " + "y" * 50_000
+    edits = token_counts.mask_private(text)
+    assert [(text[a:b], new) for a, b, new in edits] == [("1234 5678 9012", "<number>"), ("a.b@c.example", "<mail>")]
+
+
 def test_counts_after_cleaning_odd_texts(odd):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     steps = [token_counts.mask_private, token_counts.drop_repeated_lines]
