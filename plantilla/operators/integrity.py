@@ -101,8 +101,9 @@ def stored_references(names: tuple[str, ...] = STORED_TABLES):
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key.
 
-    All references are checked with one anti join: child values tagged with
-    their parent table against the union of parent keys tagged the same way.
+    All references are checked with one anti join: distinct child values tagged
+    with their parent table against the union of parent keys tagged the same way.
+    Child rows then meet only the values without a parent.
     """
     refs = stored_references(tuple(tables))
     if not refs:
@@ -118,7 +119,8 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
         tables[p].select(F.lit(p).alias("_parent"), F.col(pc).cast("long").alias("valor"))
         for p, pc in sorted({(ref.parent, ref.parent_column) for _, ref in refs})
     ])
-    return children.join(parents, ["_parent", "valor"], "left_anti").select("tabla", "columna", "id_fila", "valor")
+    orphans = children.select("_parent", "valor").distinct().join(parents, ["_parent", "valor"], "left_anti")
+    return children.join(orphans, ["_parent", "valor"], "left_semi").select("tabla", "columna", "id_fila", "valor")
 
 
 def check_domains(name: str, df: DataFrame) -> DataFrame:

@@ -156,8 +156,8 @@ def latest_attendance(asistencia: DataFrame, empleados: DataFrame, k: int = 10)
     """The ``k`` most recently registered rows (by ``fecha_registro``, then
     higher ``id_asistencia``), with employee name and code; ``rango`` 1..k.
 
-    ``orderBy().limit(k)`` plans as a distributed top-k
-    (``TakeOrderedAndProject``); only k rows per task move.
+    ``orderBy().limit(k)`` plans as a distributed top-k, so only k rows per task
+    move, and names are joined to those k rows alone.
     """
     people = empleados.select(
         "id_empleado", full_name("nombres", "apellidos").alias("empleado"), "codigo_empleado"
@@ -165,11 +165,11 @@ def latest_attendance(asistencia: DataFrame, empleados: DataFrame, k: int = 10)
     order = [F.col("fecha_registro").desc(), F.col("id_asistencia").desc()]
     top = (
         asistencia.select("id_asistencia", "id_empleado", "fecha", "estado", "horas_trabajadas", "fecha_registro")
-        .join(people, "id_empleado")
+        .join(empleados, "id_empleado", "left_semi")
         .orderBy(*order)
         .limit(k)
     )
-    return top.select(
+    return top.join(people, "id_empleado").orderBy(*order).limit(k).select(
         "id_asistencia", "id_empleado", "fecha", "estado", "horas_trabajadas", "fecha_registro",
         "empleado", "codigo_empleado", F.row_number().over(Window.orderBy(*order)).cast("long").alias("rango"),
     )
