@@ -282,15 +282,17 @@ def failures_by_ip(classified: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_usernames_by_ip(attempts: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct login names (raw text) tried from each address.
+def approx_distinct_usernames_by_ip(attempts: DataFrame) -> DataFrame:
+    """Distinct login names (raw text) tried from each address.
 
-    HyperLogLog++ sketches merge across tasks, so a busy address costs one
-    sketch per task; copies of a row cannot change a sketch. At a relative
-    standard error of 1 % a 5 % deviation is a five-sigma event.
+    Nearly all addresses try one or two names, so an exact count costs less than
+    a sketch for each. Names are made distinct first, which splits a busy address
+    over many tasks.
     """
     return (
         attempts.filter(F.col("ip_address").isNotNull())
+        .select("ip_address", "username")
+        .distinct()
         .groupBy("ip_address")
-        .agg(F.approx_count_distinct("username", relative_error).cast("double").alias("usuarios_aprox"))
+        .agg(F.count("username").cast("double").alias("usuarios_aprox"))
     )
