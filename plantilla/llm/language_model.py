@@ -11,6 +11,7 @@ blocks of neighbouring rows. Each block sends its distinct n-grams, as hashes,
 to the part of the key space they belong to. There the blocks' counts are added
 up, and each block is sent the totals of those n-grams that other blocks have
 too. Documents and totals of a block then meet in one task, which scores them.
+The documents set aside are met before by totals of their own n-grams only.
 """
 
 from __future__ import annotations
@@ -30,8 +31,6 @@ from plantilla.llm.storage import written
 
 BLOCK_ROWS = 2048
 RUN_BYTES = 500_000
-# The documents that set the weights come from one block in so many, and from the first.
-TUNING_BLOCKS = 16
 BUCKETS = 40
 STEPS_PER_DOUBLING = 4
 ROUNDS = 60
@@ -110,6 +109,18 @@ def counts_from_bytes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(">u4").ravel().astype(np.int64)
 
 
+def sparse_to_bytes(counts: np.ndarray) -> bytes:
+    """Counts that are mostly zero: a bit for each, set where it is not, then those that are not."""
+    return np.packbits(counts > 0).tobytes() + counts_to_bytes(counts[counts > 0])
+
+
+def sparse_from_bytes(data: bytes, size: int) -> np.ndarray:
+    bits = -(-size // 8)
+    counts = np.unpackbits(np.frombuffer(data[:bits], np.uint8), count=size).astype(np.int64)
+    counts[counts > 0] = counts_from_bytes(data[bits:])
+    return counts
+
+
 def read_words(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     batches = table.to_batches() if isinstance(table, pa.Table) else [table]
     found = [hashed_words(texts) for batch in batches for _, (texts,) in runs(batch, ["_text"], RUN_BYTES)]
@@ -153,13 +164,13 @@ def send_counts(docs: DataFrame, bits: int) -> DataFrame:
                 for kind, (width, t) in enumerate(zip((_WORD_BYTES, _PAIR_BYTES), tallies(piece, bits)[1])):
                     cuts = np.searchsorted(t.keys >> np.uint64(48), np.arange((1 << bits) + 1))
                     rows += [
-                        ((kind << _PART_BITS) + p, int(blocks[start]), piece.column("_tuning")[0].as_py(),
-                         to_bytes(t.keys[a:b], width), counts_to_bytes(t.learned[a:b]), counts_to_bytes(t.tuned[a:b]))
+                        ((kind << _PART_BITS) + p, int(blocks[start]), to_bytes(t.keys[a:b], width),
+                         counts_to_bytes(t.learned[a:b]), sparse_to_bytes(t.tuned[a:b]))
                         for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a
                     ]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
 
-    schema = "part long, block long, tuning boolean, keys binary, learned binary, tuned binary"
+    schema = "part long, block long, keys binary, learned binary, tuned binary"
     names = StructType.fromDDL(schema).names
     return docs.mapInArrow(work, schema)
 
@@ -167,32 +178,32 @@ def send_counts(docs: DataFrame, bits: int) -> DataFrame:
 def add_up(sent: DataFrame) -> DataFrame:
     """Totals for each block of the n-grams that others have too, and a row of sums for each part.
 
-    The sums, in rows without a block: words learned from and distinct ones, with
-    and without those set aside.
+    Rows that are ``tuning`` have the n-grams of the block's documents set aside,
+    with totals over all others. The sums, in rows without a block: words learned
+    from and distinct ones, with and without those set aside.
     """
-    schema = StructType.fromDDL(
-        "part long, block long, tuning boolean, keys binary, learned binary, tuned binary, sums array<long>"
-    )
+    schema = StructType.fromDDL("part long, block long, tuning boolean, keys binary, counts binary, sums array<long>")
 
     def merge(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
         pairs, width = part >> _PART_BITS, _PAIR_BYTES if part >> _PART_BITS else _WORD_BYTES
         each = [from_bytes(k.as_py(), 0, width) for k in table.column("keys")]
         keys, places, blocks = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
-        learned, tuned = (
-            np.bincount(places, np.concatenate([counts_from_bytes(x) for x in table.column(c).to_pylist()]), len(keys)).astype(np.int64)
-            for c in ("learned", "tuned")
-        )
-        rest = learned - tuned
+        total = lambda counts: np.bincount(places, counts, len(keys)).astype(np.int64)
+        learned = total(np.concatenate([counts_from_bytes(x.as_py()) for x in table.column("learned")]))
+        tuned = np.concatenate([sparse_from_bytes(x.as_py(), len(k)) for x, k in zip(table.column("tuned"), each)])
+        rest = learned - total(tuned)
+        tuned = tuned > 0
         sums = [0] * 4 if pairs else [learned.sum(), (learned > 0).sum(), rest.sum(), (rest > 0).sum()]
-        rows = [(part, None, None, None, None, None, [int(s) for s in sums])]
+        rows = [(part, None, None, None, None, [int(s) for s in sums])]
         ends = np.cumsum([0, *map(len, each)])
-        for block, tuning, a, b in zip(table.column("block"), table.column("tuning"), ends, ends[1:]):
+        for block, a, b in zip(table.column("block"), ends, ends[1:]):
             own = places[a:b]
-            own = own[blocks[own] > 1]
-            totals = (counts_to_bytes(x[own]) for x in (learned, tuned))
-            rows.append((part, block.as_py(), tuning.as_py(), to_bytes(keys[own], width), *totals, None))
-        kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
+            aside = own[tuned[a:b]]
+            for tuning, sent, counts in ((False, own[blocks[own] > 1], learned), (True, aside[rest[aside] > 0], rest)):
+                if len(sent):
+                    rows.append((part, block.as_py(), tuning, to_bytes(keys[sent], width), counts_to_bytes(counts[sent]), None))
+        kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
         return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=schema.names)
 
     return sent.groupBy("part").applyInArrow(merge, schema)
@@ -209,17 +220,17 @@ class Shares:
     bucket: np.ndarray
 
 
-def block_shares(texts: pa.Table, totals: pa.Table, bits: int, n_words: int, set_aside: bool) -> Shares:
-    """Shares by the whole corpus's counts; with ``set_aside``, without the tuning documents' own."""
+def block_shares(texts: pa.Table, totals: pa.Table, bits: int, n_words: int) -> Shares:
+    """Shares by the totals received; n-grams without one have the counts of the texts learned from."""
     sizes, own = tallies(texts, bits)
-    received = list(zip(*(totals.column(c).to_pylist() for c in ("part", "keys", "learned", "tuned"))))
+    received = list(zip(*(totals.column(c).to_pylist() for c in ("part", "keys", "counts"))))
     found = []
     for kind, (width, t) in enumerate(zip((_WORD_BYTES, _PAIR_BYTES), own)):
-        for part, data, *counts in received:
+        for part, data, counts in received:
             if part >> _PART_BITS == kind:
                 at = np.searchsorted(t.keys, from_bytes(data, part & (1 << _PART_BITS) - 1, width))
-                t.learned[at], t.tuned[at] = map(counts_from_bytes, counts)
-        found.append((t.learned - t.tuned if set_aside else t.learned)[t.places])
+                t.learned[at] = counts_from_bytes(counts)
+        found.append(t.learned[t.places])
     single, pairs = found
     ends = np.cumsum(sizes) - 1
     before = np.roll(single, 1)
@@ -260,26 +271,24 @@ def learn_weights(bucket: np.ndarray, after: np.ndarray, single: np.ndarray, n:
 
 
 def tune(docs: DataFrame, totals: DataFrame, bits: int, n_words: int, n_distinct: int) -> Weights:
-    """Weights from the documents set aside, whose cases are counted by rounded logarithms of their shares."""
+    """Weights from all documents set aside, whose cases are counted by rounded logarithms of their shares."""
 
     def count(texts: pa.Table, found: pa.Table) -> pa.Table:
         rows = np.empty((0, 4), np.int64)
         if texts.num_rows:
-            s = block_shares(texts, found, bits, n_words, True)
-            chosen = np.repeat(texts.column("_tune").to_numpy(), s.sizes)
+            s = block_shares(texts, found, bits, n_words)
             steps = [
                 np.where(x > 0, np.rint(STEPS_PER_DOUBLING * np.log2(np.maximum(x, 1e-300) * (n_distinct + 1))), _ABSENT)
                 for x in (s.after, s.single)
             ]
-            cases, n = np.unique(
-                np.stack([s.bucket, *steps], axis=1)[chosen].astype(np.int64), axis=0, return_counts=True
-            )
+            cases, n = np.unique(np.stack([s.bucket, *steps], axis=1).astype(np.int64), axis=0, return_counts=True)
             rows = np.column_stack([cases, n])
         return pa.table([pa.array(c) for c in rows.T], names=["bucket", "after", "single", "n"])
 
-    met = docs.where("_tuning").groupBy("_block").cogroup(totals.where("tuning").groupBy("block"))
+    aside = docs.where("_tune").withColumn("_learn", F.lit(False))  # their own n-grams do not predict them
+    met = aside.groupBy("_block").cogroup(totals.where("tuning").groupBy("block"))
     cases = met.applyInArrow(count, "bucket long, after long, single long, n long")
-    rows = cases.groupBy("bucket", "after", "single").agg(F.sum("n")).collect()  # as many as there are steps
+    rows = sorted(cases.groupBy("bucket", "after", "single").agg(F.sum("n")).collect())  # as many as there are steps
     if not rows:
         return Weights(np.zeros(BUCKETS), 0.5)
     bucket, after, single, n = np.array(rows, np.int64).T
@@ -294,9 +303,7 @@ def in_blocks(docs: DataFrame) -> DataFrame:
     except AnalysisException:
         docs = written(docs, "texts")
     number = F.floor(F.col("_metadata.row_index") / BLOCK_ROWS)
-    docs = docs.withColumn("_block", F.xxhash64("_metadata.file_path", number))
-    first = docs.agg(F.min("_block")).first()[0]
-    return docs.withColumn("_tuning", (F.col("_block") % TUNING_BLOCKS == 0) | (F.col("_block") == F.lit(first)))
+    return docs.withColumn("_block", F.xxhash64("_metadata.file_path", number))
 
 
 def score_texts(docs: DataFrame, learn: Column, set_aside: Column, text_column: str = "text") -> DataFrame:
@@ -314,11 +321,11 @@ def score_texts(docs: DataFrame, learn: Column, set_aside: Column, text_column:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min(max(1, (parts - 1).bit_length()), _PART_BITS)
     blocks = in_blocks(docs).select(
-        *kept, F.col(text_column).alias("_text"), "_block", "_tuning",
+        *kept, F.col(text_column).alias("_text"), "_block",
         F.coalesce(learn, F.lit(False)).alias("_learn"),
-        (F.coalesce(learn & set_aside, F.lit(False)) & F.col("_tuning")).alias("_tune"),
+        F.coalesce(learn & set_aside, F.lit(False)).alias("_tune"),
     )
-    texts = blocks.select("_text", "_block", "_tuning", "_learn", "_tune")
+    texts = blocks.select("_text", "_block", "_learn", "_tune")
     totals = written(add_up(send_counts(texts, bits)), "ngram-totals")
     sums = totals.where("block IS NULL").select(*(F.sum(F.col("sums")[i]) for i in range(4))).first()
     n_words, n_distinct, rest_words, rest_distinct = (s or 0 for s in sums)
@@ -329,7 +336,7 @@ def score_texts(docs: DataFrame, learn: Column, set_aside: Column, text_column:
     def score(rows: pa.Table, found: pa.Table) -> pa.Table:
         if not rows.num_rows:
             return pa.table([pa.array([], f.type) for f in rows.select(kept).schema] + [pa.array([], t) for t in kinds], names=schema.names)
-        s = block_shares(rows, found, bits, n_words, False)
+        s = block_shares(rows, found, bits, n_words)
         starts = np.cumsum(s.sizes) - s.sizes
         mixture = np.log10(weights.mix(s.bucket, s.after, s.single, 1 / (n_distinct + 1)))
         base = np.log10((s.counts + 1) / (n_words + n_distinct + 1))
@@ -338,4 +345,4 @@ def score_texts(docs: DataFrame, learn: Column, set_aside: Column, text_column:
         return pa.table([*rows.select(kept).columns, *(pa.array(c, t) for c, t in zip(columns, kinds))], names=schema.names)
 
     kinds = [pa.int64()] * 3 + [pa.float64()] * 2
-    return blocks.groupBy("_block").cogroup(totals.groupBy("block")).applyInArrow(score, schema)
+    return blocks.groupBy("_block").cogroup(totals.where("NOT tuning").groupBy("block")).applyInArrow(score, schema)

@@ -180,6 +180,21 @@ def test_mixture_scores_add_up_to_the_defined_base(spark, odd):
     assert language_model.score_texts(odd.limit(0), F.lit(True), F.lit(True)).count() == 0
 
 
+def test_scores_do_not_depend_on_how_documents_lie_in_files(spark, scratch_dir, monkeypatch):
+    draw = random.Random(7)
+    word = lambda i: f"{'abcd'[i // 60]}{int(draw.expovariate(0.1 + i // 60))}"  # neighbours share a vocabulary
+    rows = [(i, " ".join(word(i) for _ in range(40))) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    scores = []
+    for name, block_rows in (("whole", 2048), ("cut", 8)):
+        monkeypatch.setattr(language_model, "BLOCK_ROWS", block_rows)
+        docs.write.parquet(f"{scratch_dir}/{name}")
+        stored = spark.read.parquet(f"{scratch_dir}/{name}")
+        found = language_model.score_texts(stored, F.col("doc_id") % 7 != 2, F.col("doc_id") % 7 == 3).collect()
+        scores.append([r["score"] for r in sorted(found, key=lambda r: r["doc_id"])])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-12)
+
+
 def test_weights_find_the_mixture_that_made_the_cases():
     draw = np.random.default_rng(3)
     after, single = draw.exponential(size=(2, 4000)) * [[4.0], [2.0]]
