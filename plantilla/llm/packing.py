@@ -9,7 +9,7 @@ fits it best under all three.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from math import ceil
 
 import numpy as np
@@ -23,7 +23,7 @@ from plantilla.llm.batches import append_columns, lists
 from plantilla.llm.pieces import PieceEncoder
 from plantilla.llm.storage import written
 
-# Pieces packed together. One group leaves about one sequence half full.
+# Pieces packed together. Each group leaves about one sequence half full, whose pieces are packed again.
 GROUP_PIECES = 5_000
 
 
@@ -143,20 +143,38 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int =
     """``pieces`` with ``sequence_id`` and ``offset``, packed by their ``length``.
 
     Pieces are dealt at random to groups of about ``group_pieces``, and each group
-    is packed by itself. Sequences are gapless from offset 0. No other column
-    matters, so null ids and repeated rows are packed like any other. Columns
-    of the added names are replaced.
+    is packed by itself. The pieces of every group's last sequence, which is seldom
+    full, are dealt again to fewer groups, until one is left. Sequences are gapless
+    from offset 0. No other column matters, so null ids and repeated rows are packed
+    like any other. Columns of the added names are replaced.
     """
     rows = pieces.drop("sequence_id", "offset")
-    schema = StructType([*rows.schema, *StructType.fromDDL("sequence_id long, offset long")])
+    names = [*rows.columns, "sequence_id", "offset"]
     rows = written(rows.withColumn("_row", F.monotonically_increasing_id()), "pieces")
-    groups = max(1, ceil(rows.count() / group_pieces))
+    schema = StructType([*rows.schema, *StructType.fromDDL("sequence_id long, offset long, _last boolean")])
 
     def fit(group: pa.Table) -> pa.Table:
         bins, offsets = best_fit(group.column("length").to_numpy(), capacity)
         number = group.column("_group")[0].as_py()
-        packed = group.drop_columns(["_row", "_group"])
+        packed = group.drop_columns(["_group"])
         packed = packed.append_column("sequence_id", pa.array((np.int64(number) << 32) + bins))
-        return packed.append_column("offset", pa.array(offsets))
-
-    return rows.withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(groups))).groupBy("_group").applyInArrow(fit, schema)
+        packed = packed.append_column("offset", pa.array(offsets))
+        return packed.append_column("_last", pa.array(bins == bins.max()))
+
+    def deal(rows: DataFrame, groups: int, first: int) -> DataFrame:
+        group = F.pmod(F.xxhash64("_row"), F.lit(groups)) + first
+        return rows.withColumn("_group", group).groupBy("_group").applyInArrow(fit, schema)
+
+    groups, first = max(1, ceil(rows.count() / group_pieces)), 0
+    packed = deal(rows, groups, first)
+    full = []
+    while groups > 1:
+        packed = written(packed, "packed")
+        rest = packed.where("_last").drop("sequence_id", "offset", "_last")
+        fewer = ceil(rest.count() / group_pieces)
+        if fewer >= groups:  # sequences hold as many pieces as groups
+            break
+        full.append(packed.where("NOT _last"))
+        first, groups = first + groups, fewer
+        packed = deal(rest, groups, first)
+    return reduce(DataFrame.unionAll, full, packed).select(names)

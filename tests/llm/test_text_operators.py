@@ -254,6 +254,20 @@ def test_packing_keeps_ids_and_every_capacity(odd):
             assert sum(lengths) <= 256 and len(lengths) <= 3 and sum(n * n for n in lengths) <= capacity.attention
 
 
+def test_packing_in_groups_takes_hardly_more_sequences_than_at_once(spark):
+    draw = random.Random(8)
+    lengths = [draw.randrange(1, 60) for _ in range(2000)]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long")
+    capacity = packing.Capacity(256, 256, 256 * 256)
+    rows = packing.pack(pieces, capacity, group_pieces=100).collect()
+    assert sorted((r["doc_id"], r["length"]) for r in rows) == list(enumerate(lengths))
+    filled = Counter()
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == filled[r["sequence_id"]]
+        filled[r["sequence_id"]] += r["length"]
+    assert max(filled.values()) <= 256 and len(filled) <= math.ceil(sum(lengths) / 256) + 2
+
+
 def test_toxic_spelling_is_found_in_documents_held_out(spark):
     draw = random.Random(4)
     word = lambda: "".join(draw.choice(["ta", "ri", "mo", "len", "su"]) for _ in range(draw.randrange(1, 5)))
