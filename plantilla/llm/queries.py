@@ -27,12 +27,20 @@ from plantilla.llm import (
     url_filters,
 )
 
+UNWANTED_PHRASES = [
+    *("cheap-pills", "spam-farm", "free-download"),
+    *("bet", "bets", "betting", "bookmaker", "casino", "casinos", "gambling", "jackpot", "poker", "roulette", "sportsbook"),
+    *("ads", "adserver", "adservice", "advert", "advertising", "adverts", "clickbait", "popunder"),
+    *("adult", "adults-only", "escorts", "hentai", "porn", "porno", "sexcam", "webcam-girls", "xxx"),
+    *("cialis", "levitra", "no-prescription", "online-pharmacy", "pills", "viagra"),
+]
+
 URL_RULES = [
     url_filters.site_rule("net/", "block"),
     url_filters.site_rule("example.net/en/", "allow"),
     url_filters.site_rule("example.com/de/", "block"),
     url_filters.site_rule("org/fr/", "allow"),
-    *(url_filters.phrase_rule(p, "block") for p in ("cheap-pills", "spam-farm", "casino", "free-download", "xxx")),
+    *(url_filters.phrase_rule(p, "block") for p in UNWANTED_PHRASES),
 ]
 
 

@@ -52,9 +52,9 @@ def site_rule(site: str, verdict: str) -> Rule:
 
 
 def phrase_rule(phrase: str, verdict: str) -> Rule:
-    """A rule for a phrase of whole tokens anywhere in the address, as in ``cheap-pills``."""
-    pattern = rf"(?<![A-Za-z0-9]){re.escape(phrase)}(?![A-Za-z0-9])"
-    return Rule(phrase, verdict, pattern, tuple(TOKEN.findall(phrase)))
+    """A rule for a phrase of whole tokens anywhere in the address, as in ``cheap-pills``; letters A-Z fit in any case."""
+    pattern = rf"(?<![A-Za-z0-9])(?ai:{re.escape(phrase)})(?![A-Za-z0-9])"
+    return Rule(phrase, verdict, pattern, tuple(TOKEN.findall(phrase.translate(_LOWER))))
 
 
 def address(url: str) -> tuple[str, str]:

@@ -24,6 +24,7 @@ from plantilla.llm import (
     near_duplicates,
     packing,
     quality,
+    queries,
     sharding,
     token_counts,
     toxicity,
@@ -74,6 +75,18 @@ def test_site_rules_fit_hosts_and_subdomains_and_the_longest_wins(spark):
     assert url_filters.filter_urls(urls.limit(0), rules).count() == 0
 
 
+def test_phrases_fit_in_any_case_and_cover_common_unwanted_sites(spark):
+    # Made up for the test.
+    expected = {
+        "http://x.example/CASINO/1": "block", "http://x.example/Cheap-Pills": "block", "http://best-poker.example/": "block",
+        "http://ADS.x.example/": "block", "http://x.example/adult/": "block", "http://x.example/viagra.html": "block",
+        "http://x.example/loads/alphabets/adulthood": "allow",
+    }
+    urls = spark.createDataFrame([(u,) for u in expected], "url string")
+    found = url_filters.filter_urls(urls, [*queries.URL_RULES, url_filters.phrase_rule("Cheap-Pills", "block")]).collect()
+    assert {r["url"]: r["verdict"] for r in found} == expected
+
+
 def test_only_rules_of_the_rarest_token_are_fetched():
     rule = url_filters.site_rule("example.net/en/", "block")
     assert url_filters.index_rules([rule], {"example": 9, "net": 3, "en": 5}) == {"net": [rule]}
