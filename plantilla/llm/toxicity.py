@@ -30,7 +30,7 @@ ORDER = 6
 DISCOUNT = 0.75
 PASSAGE_WORDS = 3
 THRESHOLD = 0.7
-# Labelled documents of each class: three quarters to learn spelling from, the rest to set the threshold.
+# Labelled texts of each class: three quarters to learn spelling from, the rest to set the threshold.
 SAMPLE_DOCUMENTS = 2000
 # Ordinary documents are many times as frequent as toxic ones.
 FALSE_ALARM = 10
@@ -149,18 +149,22 @@ def fit_scale(toxic: np.ndarray, ordinary: np.ndarray) -> Scale:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, id_column: str, text_column: str) -> DataFrame:
-    """Up to ``per_class`` labelled documents of each class, as ``id, toxic, part, text``.
+    """Up to ``per_class`` labelled texts of each class, as ``id, toxic, part, text``.
 
-    They are the first by a hash of the id; every fourth is in part 1. Where a
-    document has several labels it is toxic if one says so.
+    Copies count as one text, with the smallest of their ids. The texts are the
+    first by a hash of the id; every fourth is in part 1. Where a text has several
+    labels it is toxic if one says so.
     """
-    one = labels.where("toxic IS NOT NULL").groupBy(F.col(id_column).alias("id")).agg(F.max("toxic").alias("toxic"))
-    keyed = one.withColumn("key", F.xxhash64("id", F.lit(1)))
-    chosen = [r for c in (0, 1) for r in keyed.where(F.col("toxic") == c).orderBy("key", "id").limit(per_class).collect()]
-    chosen = [(r["id"], r["toxic"], int(i % 4 == 3)) for i, r in enumerate(chosen) if r["id"] is not None]
-    kept = docs.sparkSession.createDataFrame(chosen, "id long, toxic int, part int")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return texts.join(F.broadcast(kept), "id")
+    one = labels.where("toxic IS NOT NULL").groupBy(F.col(id_column).alias("id")).agg(F.max("toxic").alias("toxic"))
+    marked = texts.select("id", F.xxhash64("text").alias("mark")).join(one, "id")
+    distinct = marked.groupBy("mark").agg(F.min("id").alias("id"), F.max("toxic").alias("toxic"))
+    keyed = written(distinct.withColumn("key", F.xxhash64("id", F.lit(1))), "labels")
+    chosen = [r for c in (0, 1) for r in keyed.where(F.col("toxic") == c).orderBy("key", "mark").limit(per_class).collect()]
+    chosen = [(r["id"], r["mark"], r["toxic"], int(i % 4 == 3)) for i, r in enumerate(chosen)]
+    kept = docs.sparkSession.createDataFrame(chosen, "id long, mark long, toxic int, part int")
+    found = texts.join(F.broadcast(kept), "id").where(F.xxhash64("text") == F.col("mark"))
+    return found.select("id", "toxic", "part", "text").dropDuplicates(["text"])
 
 
 def train(
@@ -170,14 +174,14 @@ def train(
     """Models and scale from labelled documents; None unless both classes have some.
 
     ``labels`` has ``toxic`` (0 or 1) by document id. At most ``sample_documents``
-    of each class are used: most to learn from, the rest to set the scale. A word counts once
+    different texts of each class are used: most to learn from, the rest to set the scale. A word counts once
     a document, so that a long or repetitive one does not speak for its class.
     """
     sample = written(labelled_sample(docs, labels, sample_documents, id_column, text_column), "labelled")
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))))
     toxic, ordinary = F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")
     counts = (
-        sample.where("part = 0").dropDuplicates(["text"]).select("toxic", words.alias("word"))
+        sample.where("part = 0").select("toxic", words.alias("word"))
         .groupBy("word").agg(toxic, ordinary)
         .select("toxic", "ordinary", F.explode(word_ngrams(F.col("word"))).alias("sequence"))
         .groupBy("sequence").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))

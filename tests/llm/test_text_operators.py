@@ -281,6 +281,14 @@ def test_packing_in_groups_takes_hardly_more_sequences_than_at_once(spark):
     assert max(filled.values()) <= 256 and len(filled) <= math.ceil(sum(lengths) / 256) + 2
 
 
+def test_copies_take_one_place_among_labelled_documents(spark):
+    texts = ["copied text"] * 60 + [f"text {i}" for i in range(40)]  # made up for the test
+    docs = spark.createDataFrame([(i, t, i % 2) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    rows = toxicity.labelled_sample(docs, docs.select("doc_id", "toxic"), 16, "doc_id", "text").collect()
+    assert len({r["text"] for r in rows}) == len(rows) == 32
+    assert Counter((r["toxic"], r["part"]) for r in rows) == {(0, 0): 12, (0, 1): 4, (1, 0): 12, (1, 1): 4}
+
+
 def test_toxic_spelling_is_found_in_documents_held_out(spark):
     draw = random.Random(4)
     word = lambda: "".join(draw.choice(["ta", "ri", "mo", "len", "su"]) for _ in range(draw.randrange(1, 5)))
