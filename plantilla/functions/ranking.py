@@ -1,65 +1,52 @@
-"""Exact global ranks and consecutive ids without a single-task bottleneck.
+"""Exact global ranks and consecutive ids.
 
-A window with ``orderBy`` and no ``partitionBy`` moves every row into one
-task. That is fine for outputs whose size is proven small (a catalog, a
-top-k), so ``global_rank`` first checks the size. Above the bound it ranks in
-a distributed way: range-partition and sort by the order, cut the lineage with
-a checkpoint so the partition contents are fixed, count the rows of each
-partition (one number per partition reaches the driver), and add the running
-offset of the partition to each row's position inside it.
+A window with ``orderBy`` and no ``partitionBy`` moves every row into one task,
+so only fixed catalogs and top-k results are ranked that way. Tables that grow
+are written once in their order, range by range. A row's rank is then its place
+in its file, plus the rows of the files before.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantilla.session import checkpoint_dir
 
-# Outputs up to this many rows are ranked in one task.
-SMALL_RANK_ROWS = 1_000_000
+# The number in the name of a written file, which follows the order of the ranges.
+_FILE_NUMBER = r"^part-(\d+)"
 
 
-def global_rank(
-    df: DataFrame,
-    order: list[Column],
-    name: str = "orden",
-    small_rows: int = SMALL_RANK_ROWS,
-) -> DataFrame:
+def catalog_rank(df: DataFrame, order: list[Column], name: str = "orden") -> DataFrame:
+    """``global_rank`` for a catalog of fixed size, ranked in one task."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str = "orden") -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key) so the result
-    does not depend on how the data is partitioned.
+    does not depend on how the data is partitioned. The rows are written in the
+    session's checkpoint folder; of their files, only one row count each meets in
+    one task.
     """
-    if df.limit(small_rows + 1).count() <= small_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return distributed_rank(df, order, name)
-
-
-def distributed_rank(df: DataFrame, order: list[Column], name: str = "orden") -> DataFrame:
     spark = df.sparkSession
-    checkpoint_dir(spark)
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
-    ordered = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    ordered = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    part = F.shiftright("_mid", 33)
-    counts = dict(
-        (r["_pid"], r["n"])
-        for r in ordered.groupBy(part.alias("_pid")).agg(F.count(F.lit(1)).alias("n")).collect()
+    path = f"{checkpoint_dir(spark)}/ranked-{uuid4().hex}"
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    number = F.regexp_extract("_metadata.file_name", _FILE_NUMBER, 1).cast("long")
+    ordered = spark.read.schema(df.schema).parquet(path).select(
+        "*", number.alias("_file"), F.col("_metadata.row_index").alias("_place")
     )
-    pids = sorted(counts)
-    starts = [0, *accumulate(counts[p] for p in pids)][:-1]
-    offsets = F.create_map(*[x for p, s in zip(pids, starts) for x in (F.lit(p), F.lit(s))])
-    position = F.col("_mid") - F.shiftleft(part, 33) + 1
-    rank = (position + F.coalesce(F.element_at(offsets, part), F.lit(0))).cast("long")
-    return ordered.withColumn(name, rank).drop("_mid")
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = ordered.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    starts = files.select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    rank = (F.col("_start") + F.col("_place") + 1).cast("long")
+    return ordered.join(F.broadcast(starts), "_file").withColumn(name, rank).drop("_file", "_place", "_start")
 
 
-def consecutive_ids(
-    df: DataFrame, order: list[Column], base: int, name: str, small_rows: int = SMALL_RANK_ROWS
-) -> DataFrame:
+def consecutive_ids(df: DataFrame, order: list[Column], base: int, name: str) -> DataFrame:
     """Ids ``base + 1, base + 2, ...`` in ``order`` (an auto-increment over a batch)."""
-    ranked = global_rank(df, order, "_rank", small_rows)
+    ranked = global_rank(df, order, "_rank")
     return ranked.withColumn(name, (F.lit(base).cast("long") + F.col("_rank")).cast("long")).drop("_rank")

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantilla.functions.admission import admit_in_order, conflicts_before
-from plantilla.functions.joins import bounded_broadcast
 from plantilla.functions.money import STATUTORY_BONUS
 from plantilla.functions.ranking import consecutive_ids
 from plantilla.functions.text import fold, trim_form
@@ -139,7 +138,7 @@ def insert_employees_decisions(
         normalize_employees(requests.filter(F.col("accion") == "crear")), requests, ["submitted_at"]
     ).withColumn("_code", fold("codigo_empleado")).withColumn("_dpi", fold("dpi"))
     codes, dpis = _stored_keys(empleados)
-    positions = bounded_broadcast(puestos.select(F.col("id_puesto").alias("_pos")).withColumn("_pos_ok", F.lit(True)))
+    positions = puestos.select(F.col("id_puesto").alias("_pos")).withColumn("_pos_ok", F.lit(True))
     rows = _mark(_mark(crear, codes, "_code", "_code_taken"), dpis, "_dpi", "_dpi_taken")
     rows = rows.join(positions, rows["id_puesto"] == positions["_pos"], "left").drop("_pos")
     pos_bad = F.col("id_puesto").isNotNull() & F.col("_pos_ok").isNull()
@@ -214,7 +213,7 @@ def update_employees_decisions(requests: DataFrame, empleados: DataFrame, puesto
     rows = rows.withColumn("_cc", F.when(_owned_by_other("_cn", "_co"), F.lit(True))).withColumn(
         "_dc", F.when(_owned_by_other("_dn", "_do"), F.lit(True))
     )
-    positions = bounded_broadcast(puestos.select(F.col("id_puesto").alias("_pos")).withColumn("_pos_ok", F.lit(True)))
+    positions = puestos.select(F.col("id_puesto").alias("_pos")).withColumn("_pos_ok", F.lit(True))
     rows = rows.join(positions, rows["id_puesto"] == positions["_pos"], "left").drop("_pos")
     pos_bad = F.col("id_puesto").isNotNull() & F.col("_pos_ok").isNull()
     result = (
@@ -271,7 +270,7 @@ def create_users_decisions(
     r = r.join(linked.withColumn("_emp_taken", F.lit(True)), "_emp", "left").withColumn(
         "_emp_taken", F.coalesce(F.col("_emp_taken"), F.lit(False))
     )
-    known_roles = bounded_broadcast(roles.select(F.col("id_rol").alias("_rol")).withColumn("_rol_ok", F.lit(True)))
+    known_roles = roles.select(F.col("id_rol").alias("_rol")).withColumn("_rol_ok", F.lit(True))
     people = empleados.select(F.col("id_empleado").alias("_person")).withColumn("_person_ok", F.lit(True))
     r = r.join(known_roles, r["id_rol"] == known_roles["_rol"], "left").drop("_rol")
     r = r.join(people, r["id_empleado"] == people["_person"], "left").drop("_person")

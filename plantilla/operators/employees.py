@@ -8,9 +8,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantilla.functions.joins import bounded_broadcast
 from plantilla.functions.money import quetzales
-from plantilla.functions.ranking import global_rank
+from plantilla.functions.ranking import catalog_rank, global_rank
 from plantilla.functions.text import fold, full_name, upper_first
 
 DAYS_PER_YEAR = Decimal("365.25")
@@ -64,15 +63,11 @@ def with_position_and_department(
 ) -> DataFrame:
     """Add ``puesto`` and ``departamento`` names (NULL when a link is missing).
 
-    Both catalogs are small and fixed in size, so they are broadcast after a
-    size check; the employee table is never shuffled for these lookups.
+    Both catalogs are small, so Spark broadcasts them by their size and the
+    employee table is not shuffled for these lookups.
     """
-    positions = bounded_broadcast(
-        puestos.select("id_puesto", F.col("nombre").alias("puesto"), F.col("id_departamento").alias("_dep"))
-    )
-    departments = bounded_broadcast(
-        departamentos.select(F.col("id_departamento").alias("_dep"), F.col("nombre").alias("departamento"))
-    )
+    positions = puestos.select("id_puesto", F.col("nombre").alias("puesto"), F.col("id_departamento").alias("_dep"))
+    departments = departamentos.select(F.col("id_departamento").alias("_dep"), F.col("nombre").alias("departamento"))
     return empleados.join(positions, "id_puesto", "left").join(departments, "_dep", "left").drop("_dep")
 
 
@@ -117,14 +112,12 @@ def active_employees(
 def active_positions(puestos: DataFrame, departamentos: DataFrame) -> DataFrame:
     """Active positions with a known department, ordered by department then
     position name (``orden``); the department's own status is ignored."""
-    departments = bounded_broadcast(
-        departamentos.select("id_departamento", F.col("nombre").alias("departamento"))
-    )
+    departments = departamentos.select("id_departamento", F.col("nombre").alias("departamento"))
     rows = puestos.filter(F.col("estado") == "activo").join(departments, "id_departamento").select(
         "id_puesto", "nombre", "salario_base", "id_departamento", "departamento",
         fold("departamento").alias("_k1"), fold("nombre").alias("_k2"),
     )
-    ranked = global_rank(rows, [F.col("_k1"), F.col("_k2"), F.col("id_puesto")])
+    ranked = catalog_rank(rows, [F.col("_k1"), F.col("_k2"), F.col("id_puesto")])
     return ranked.drop("_k1", "_k2")
 
 

@@ -28,7 +28,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantilla.functions.joins import bounded_broadcast
 from plantilla.functions.ranking import consecutive_ids
 from plantilla.functions.text import fold
 from plantilla.operators.changes import (
@@ -56,7 +55,7 @@ def maintenance_decisions(requests: DataFrame, empleados: DataFrame, puestos: Da
     raw = distinct_requests(requests).select("seq", "accion", "id_empleado", "submitted_at")
     fields = normalize_employees(requests)
     stored_ids = empleados.select(F.col("id_empleado").alias("_sid")).withColumn("_known", F.lit(True))
-    positions = bounded_broadcast(puestos.select(F.col("id_puesto").alias("_pos")).withColumn("_pos_ok", F.lit(True)))
+    positions = puestos.select(F.col("id_puesto").alias("_pos")).withColumn("_pos_ok", F.lit(True))
 
     ev = raw.join(fields, "seq", "left").join(stored_ids, F.col("id_empleado") == F.col("_sid"), "left").drop("_sid")
     ev = ev.join(positions, F.col("id_puesto") == F.col("_pos"), "left").drop("_pos")

@@ -15,7 +15,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantilla.functions.joins import bounded_broadcast
 from plantilla.functions.money import IGSS_EMPLOYEE_RATE, rate_of, to_cents
 from plantilla.functions.ranking import consecutive_ids
 from plantilla.operators.employees import service_years_expr
@@ -54,7 +53,7 @@ def igss_by_department(empleados: DataFrame, puestos: DataFrame, rate: Decimal =
     active = empleados.filter(F.col("estado") == "activo").select(
         "id_puesto", igss_deduction_expr(rate).alias("d"), F.col("bonificacion_decreto").isNull().alias("nb")
     )
-    positions = bounded_broadcast(puestos.select("id_puesto", "id_departamento"))
+    positions = puestos.select("id_puesto", "id_departamento")
     return (
         active.join(positions, "id_puesto", "left")
         .groupBy("id_departamento")

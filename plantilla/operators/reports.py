@@ -13,8 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantilla.functions.joins import bounded_broadcast
-from plantilla.functions.ranking import global_rank
+from plantilla.functions.ranking import catalog_rank, global_rank
 from plantilla.functions.text import fold, full_name
 
 
@@ -82,7 +81,7 @@ def dashboard_summary(empleados: DataFrame, asistencia: DataFrame, as_of: dt.dat
 def department_of_employee(empleados: DataFrame, puestos: DataFrame) -> DataFrame:
     """``(id_empleado, id_departamento)``: the department of the employee's
     position, NULL when the position is NULL, unknown or has no department."""
-    positions = bounded_broadcast(puestos.select("id_puesto", "id_departamento"))
+    positions = puestos.select("id_puesto", "id_departamento")
     return empleados.select("id_empleado", "id_puesto").join(positions, "id_puesto", "left").select(
         "id_empleado", "id_departamento"
     )
@@ -101,7 +100,7 @@ def active_by_department(departamentos: DataFrame, puestos: DataFrame, empleados
         .agg(F.count(F.lit(1)).alias("n"))
     )
     per_department = (
-        per_position.join(bounded_broadcast(puestos.select("id_puesto", "id_departamento")), "id_puesto")
+        per_position.join(puestos.select("id_puesto", "id_departamento"), "id_puesto")
         .groupBy("id_departamento")
         .agg(F.sum("n").alias("n"))
     )
@@ -113,7 +112,7 @@ def active_by_department(departamentos: DataFrame, puestos: DataFrame, empleados
 def headcount_by_department(departamentos: DataFrame, puestos: DataFrame, empleados: DataFrame) -> DataFrame:
     """Active employees per department, zeros included, largest first (``orden``)."""
     counts = active_by_department(departamentos, puestos, empleados)
-    return global_rank(counts, [F.col("total").desc(), F.col("id_departamento")])
+    return catalog_rank(counts, [F.col("total").desc(), F.col("id_departamento")])
 
 
 def headcount_json(departamentos: DataFrame, puestos: DataFrame, empleados: DataFrame) -> DataFrame:
@@ -146,7 +145,7 @@ def daily_attendance(
         fold("nombres").alias("_k1"),
         fold("apellidos").alias("_k2"),
     )
-    positions = bounded_broadcast(puestos.select("id_puesto", F.col("nombre").alias("puesto")))
+    positions = puestos.select("id_puesto", F.col("nombre").alias("puesto"))
     rows = day.join(people, "id_empleado").join(positions, "id_puesto", "left")
     ranked = global_rank(rows, [F.col("_k1"), F.col("_k2"), F.col("id_asistencia")])
     return ranked.select(*asistencia.columns, "empleado", "codigo_empleado", "puesto", "orden")

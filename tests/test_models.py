@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from plantilla.functions.admission import admit_in_order
-from plantilla.functions.ranking import distributed_rank, global_rank
+from plantilla.functions.ranking import catalog_rank, global_rank
 from plantilla.operators import logins, maintenance
 from tests import models
 from tests.support import frame
@@ -96,13 +96,13 @@ def test_maintenance_matches_sequential_model(spark):
     assert got == expected
 
 
-def test_distributed_rank_equals_sorted_position(spark):
+def test_global_rank_equals_sorted_position(spark):
     rng = random.Random(3)
     rows = [(rng.choice(["b", "a", "c", None]), rng.randrange(1000), i) for i in range(2_000)]
     df = spark.createDataFrame(rows, "k string, v int, id int").repartition(7)
     order = [F.col("k").asc_nulls_last(), F.col("v").desc(), F.col("id")]
-    ranked = {r.id: r.orden for r in distributed_rank(df, order).collect()}
-    small = {r.id: r.orden for r in global_rank(df, order).collect()}
+    ranked = {r.id: r.orden for r in global_rank(df, order).collect()}
+    small = {r.id: r.orden for r in catalog_rank(df, order).collect()}
     key = sorted(rows, key=lambda r: (r[0] is None, r[0] or "", -r[1], r[2]))
     assert ranked == small == {r[2]: i + 1 for i, r in enumerate(key)}
 
