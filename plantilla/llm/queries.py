@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from pathlib import Path
@@ -22,10 +23,14 @@ from plantilla.llm import (
     packing,
     quality,
     sharding,
+    source_divergence,
+    source_mixing,
     token_counts,
     toxicity,
     url_filters,
+    vector_codes,
 )
+from plantilla.llm.storage import written
 
 UNWANTED_PHRASES = [
     *("cheap-pills", "spam-farm", "free-download"),
@@ -163,3 +168,35 @@ def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
     part = F.coalesce(checksum() % 7, F.lit(0))
     scored = language_model.score_texts(docs, part != 2, part == 3)
     return scored.withColumn("held_out", part == 2)
+
+
+def source_differences(spark: SparkSession, location: str) -> DataFrame:
+    """How the sources of each language differ in their words, and by which terms."""
+    return source_divergence.source_divergence(read(spark, location, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """Codes of all vectors with their errors, the errors summed by label, and a digest of the codebooks."""
+    vectors = read(spark, location, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.compress_vectors(vectors)
+    coded = written(coded, "codes")
+    digest = hashlib.sha256(",".join(str(n) for book in codebooks for n in book.ravel()).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"), "label"
+    )
+
+
+# Weights at the beginning, middle and end of training. They average 1, 2 and 3: the first
+# kind of source fades out, the second is steady, and the third grows.
+SCHEDULES = [[1.5, 1.0, 0.5], [2.0, 2.0, 2.0], [1.5, 3.0, 4.5]]
+
+
+def mixed_sources(spark: SparkSession, location: str) -> DataFrame:
+    """All documents in the order of training, with the words that the mix takes of each."""
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    docs = read(spark, location, "documents").select("doc_id", "source", words.alias("size"))
+    kinds = F.array(*(F.array(*map(F.lit, s)) for s in SCHEDULES))
+    turn = ((F.col("source_rank") - 1) % len(SCHEDULES)).cast("int")
+    mixed = source_mixing.mix_sources(docs, F.get(kinds, turn))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
