@@ -27,7 +27,7 @@ from plantilla.llm.storage import written
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 RUN_BYTES = 8_000_000
 # Shares that a shard holds at a time: its sources by its terms.
-SHARD_CELLS = 1_000_000
+SHARD_CELLS = 100_000
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:

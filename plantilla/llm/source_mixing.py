@@ -21,7 +21,7 @@ from plantilla.functions.ranking import global_rank
 from plantilla.llm.storage import written
 
 # A source's documents are added up in buckets of so many rows of all sources.
-BUCKET_ROWS = 100_000
+BUCKET_ROWS = 10_000
 
 
 def areas(schedule: Column) -> Column:

@@ -44,7 +44,7 @@ def compared_terms(docs, min_documents, added, top):
     return rows
 
 
-@pytest.mark.parametrize("cells", [1_000_000, 10])
+@pytest.mark.parametrize("cells", [100_000, 10])
 def test_source_divergence_equals_plain_loops(spark, monkeypatch, cells):
     monkeypatch.setattr(source_divergence, "SHARD_CELLS", cells)
     monkeypatch.setattr(source_divergence, "RUN_BYTES", 300)
