@@ -22,25 +22,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its commit marker exists)."""
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
-    return fs.exists(p.suffix(f"/{_MARKER}"))
+    return fs.exists(p)
 
 
-def list_committed(spark: SparkSession, base: str, prefix: str) -> list[int]:
-    """Sorted numbers ``n`` of the committed sub-folders ``<base>/<prefix><n>``."""
-    fs, b = _fs(spark, base)
-    if not fs.exists(b):
-        return []
-    found = []
-    for status in fs.listStatus(b):
-        leaf = status.getPath().getName()
-        number = leaf[len(prefix):]
-        if status.isDirectory() and leaf.startswith(prefix) and number.lstrip("-").isdigit():
-            if fs.exists(status.getPath().suffix(f"/{_MARKER}")):
-                found.append(int(number))
-    return sorted(found)
+def file_state(spark: SparkSession, path: str) -> str | None:
+    """Length and modification time when ``path`` is one file, else None."""
+    fs, p = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    return f"{status.getLen()}-{status.getModificationTime()}" if status.isFile() else None
 
 
 def committed_versions(spark: SparkSession, root: str, name: str) -> list[int]:
@@ -114,9 +105,9 @@ def read_snapshot(spark: SparkSession, root: str, name: str, version: int | None
     return spark.read.parquet(version_path(root, name, version))
 
 
-def read_log(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """All rows of a table that only grows: each of its versions holds the rows one job added."""
-    versions = committed_versions(spark, root, name)
+def read_log(spark: SparkSession, root: str, name: str, last: int | None = None) -> DataFrame:
+    """All rows of a table that only grows: each of its versions, up to ``last``, holds the rows one job added."""
+    versions = [v for v in committed_versions(spark, root, name) if last is None or v <= last]
     if not versions:
         raise FileNotFoundError(f"no committed version of {name!r} under {root}")
     return spark.read.parquet(*(version_path(root, name, v) for v in versions))

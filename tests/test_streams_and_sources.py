@@ -1,6 +1,7 @@
 """Streams equal their batch twins across batches and a restart; sources
 round-trip; approximate aggregates stay within their error bounds."""
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from plantilla.operators import attendance, logins, reports
 from plantilla.schema import table
+from plantilla.sources import parts, snapshots
 from plantilla.sources.loading import bulk_load
 from plantilla.sources.snapshots import committed_versions, read_snapshot, write_snapshot
 from plantilla.sources.tables import Tables, scan_table
 from plantilla.streaming import attendance as attendance_stream
 from plantilla.streaming import logins as login_stream
 from tests.conftest import data_dir
-from tests.support import normalized
+from tests.support import frame, normalized
 
 
 def _split_feed(df, folder, parts):
@@ -51,7 +53,10 @@ def test_attendance_stream_equals_batch_across_restart(spark):
     final = attendance_stream.stream_attendance(
         spark, os.path.join(staged, "*"), root, t.asistencia, t.empleados, ck, 1
     )
-    assert len(attendance_stream.batches_applied(spark, root)) >= 4
+    versions = attendance_stream.attendance_table(spark, root).versions()
+    assert versions == list(range(5))
+    before = attendance_stream.current_attendance(spark, root, 0)
+    assert normalized(before.collect()) == normalized(t.asistencia.collect())
     batch = attendance.attendance_capture(t.attendance_submissions, t.asistencia, t.empleados)
     cols = [c for c in batch.columns if c != "id_asistencia"]
     assert normalized(final.select(cols).collect()) == normalized(batch.select(cols).collect())
@@ -72,12 +77,77 @@ def test_lockout_stream_equals_batch(spark):
     final = login_stream.stream_login_lockout(spark, os.path.join(feed, "*"), root, t.usuarios, ck, 1)
     batch = logins.apply_login_attempts(t.usuarios, logins.classify_attempts(t.login_attempts, t.usuarios))
     assert normalized(final.collect()) == normalized(batch.collect())
-    sessions = spark.read.parquet(os.path.join(root, login_stream.SESSIONS))
+    sessions = login_stream.stream_sessions(spark, root)
     expected_sessions = logins.login_sessions(logins.classify_attempts(t.login_attempts, t.usuarios))
     assert sessions.count() == expected_sessions.count()
     assert sessions.select("token_sesion").distinct().count() == sessions.count()
 
 
+def test_a_stopped_batch_changes_nothing_and_is_applied_once(spark, scratch_dir, monkeypatch):
+    """A new post and a correction arrive; the second batch stops before its version is complete."""
+    day = dt.date(2024, 4, 1)
+    employees = frame(spark, "empleados", [{"id_empleado": 1}, {"id_empleado": 2}])
+    stored = frame(spark, "asistencia", [
+        {"id_asistencia": 7, "id_empleado": 1, "fecha": day, "observaciones": "stored"},
+        {"id_asistencia": 8, "id_empleado": 1, "fecha": dt.date(2024, 1, 5)},
+    ])
+
+    def post(seq, employee, note):
+        rows = [{"seq": seq, "id_empleado": employee, "fecha": day, "observaciones": note, "submitted_at": dt.datetime(2024, 4, 1, seq)}]
+        frame(spark, "attendance_submissions", rows).coalesce(1).write.parquet(f"{scratch_dir}/feed/post-{seq}")
+
+    def run():
+        return attendance_stream.stream_attendance(
+            spark, f"{scratch_dir}/feed/*", f"{scratch_dir}/tables", stored, employees, f"{scratch_dir}/checkpoint"
+        )
+
+    def notes(df):
+        return {(r.id_empleado, r.fecha.month): r.observaciones for r in df.collect()}
+
+    post(1, 1, "first")
+    assert notes(run()) == {(1, 1): None, (1, 4): "first"}
+    post(2, 1, "second")
+    post(3, 2, "new")
+    write = snapshots.write_snapshot
+
+    def stop(df, root, name, **options):
+        if name.endswith("_versions"):
+            raise RuntimeError("stopped")
+        return write(df, root, name, **options)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(parts, "write_snapshot", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    table_after = attendance_stream.attendance_table(spark, f"{scratch_dir}/tables")
+    assert table_after.versions() == [0, 1]
+    assert notes(table_after.read()) == {(1, 1): None, (1, 4): "first"}
+    final = run()
+    assert notes(final) == {(1, 1): None, (1, 4): "second", (2, 4): "new"}
+    assert sorted(r.id_asistencia for r in final.collect())[:2] == [7, 8]
+    january = {v: table_after.entries(v)[202401] for v in table_after.versions()}
+    assert len(january) == 3 and len(set(january.values())) == 1  # no batch touched it
+    with pytest.raises(ValueError, match="another checkpoint"):
+        attendance_stream.stream_attendance(
+            spark, f"{scratch_dir}/feed/*", f"{scratch_dir}/tables", stored, employees, f"{scratch_dir}/other"
+        )
+
+
+def test_attempts_on_one_account_leave_other_buckets_alone(spark, scratch_dir):
+    names = [f"user{i}" for i in range(40)]
+    accounts = frame(spark, "usuarios", [{"id_usuario": i, "username": n, "estado": "activo"} for i, n in enumerate(names)])
+    attempts = [{"seq": i, "username": "USER7 ", "credential_ok": False, "ts": dt.datetime(2024, 4, 1)} for i in range(3)]
+    attempts += [{"seq": 9, "username": "nobody", "credential_ok": True, "ts": dt.datetime(2024, 4, 1)}]
+    frame(spark, "login_attempts", attempts).coalesce(1).write.parquet(f"{scratch_dir}/feed/a")
+    final = login_stream.stream_login_lockout(
+        spark, f"{scratch_dir}/feed/*", f"{scratch_dir}/tables", accounts, f"{scratch_dir}/checkpoint"
+    )
+    assert {r.id_usuario: r.intentos_fallidos for r in final.collect() if r.intentos_fallidos} == {7: 3}
+    state = login_stream.account_table(spark, f"{scratch_dir}/tables")
+    before, after = state.entries(0), state.entries(1)
+    assert before.keys() == after.keys() and sum(before[b] != after[b] for b in before) == 1
+
+
 @pytest.mark.parametrize("fmt", ["csv", "json", "orc"])
 def test_scan_table_reads_declared_types(spark, fmt):
     t = Tables(spark, data_dir("sf0.01"))
