@@ -78,26 +78,27 @@ def admit(requests, taken, keys):
 def maintenance(requests, stored, positions):
     """Employee requests applied one at a time. ``requests``: dicts with seq,
     accion, id_empleado, valido, codigo_empleado, dpi, id_puesto (normalized).
-    ``stored``: {id: (code, dpi)}, codes possibly repeated. Returns {seq: resultado}."""
+    ``stored``: {id: (code, dpi)}, codes possibly repeated. A created employee has the
+    next id from then on. Returns {seq: resultado}."""
     holders_code, holders_dpi = {}, {}
     current = {}
     for i, (c, d) in stored.items():
         holders_code.setdefault(fold(c), set()).add(("e", i))
         holders_dpi.setdefault(fold(d), set()).add(("e", i))
         current[("e", i)] = (fold(c), fold(d))
-    out = {}
+    out, known = {}, set(stored)
     for r in sorted(requests, key=lambda x: x["seq"]):
         acc = r["accion"]
         if acc == "eliminar":
-            out[r["seq"]] = "desactivado" if r["id_empleado"] in stored else "id_desconocido"
+            out[r["seq"]] = "desactivado" if r["id_empleado"] in known else "id_desconocido"
             continue
-        if acc == "editar" and r["id_empleado"] not in stored:
+        if acc == "editar" and r["id_empleado"] not in known:
             out[r["seq"]] = "id_desconocido"
             continue
         if not r["valido"]:
             out[r["seq"]] = "dato_invalido"
             continue
-        target = ("n", r["seq"]) if acc == "crear" else ("e", r["id_empleado"])
+        target = ("e", max(known) + 1 if acc == "crear" else r["id_empleado"])
         code, dpi = fold(r["codigo_empleado"]), fold(r["dpi"])
         if holders_code.get(code, set()) - {target}:
             out[r["seq"]] = "codigo_duplicado"
@@ -112,6 +113,7 @@ def maintenance(requests, stored, positions):
                 holders_code[old_code].discard(target)
                 holders_dpi[old_dpi].discard(target)
             current[target] = (code, dpi)
+            known.add(target[1])
             holders_code.setdefault(code, set()).add(target)
             holders_dpi.setdefault(dpi, set()).add(target)
     return out

@@ -75,7 +75,7 @@ def test_maintenance_matches_sequential_model(spark):
         dpi = f"{1000 + rng.randrange(1, 30)}"
         reqs.append({
             "seq": seq, "accion": kind,
-            "id_empleado": None if kind == "crear" else rng.randrange(1, 26),
+            "id_empleado": None if kind == "crear" else rng.randrange(1, 34),  # some are created on the way
             "codigo_empleado": None if kind == "eliminar" else code,
             "nombres": None if kind == "eliminar" else "Nora", "apellidos": None if kind == "eliminar" else "Paz",
             "dpi": None if kind == "eliminar" else dpi,
@@ -148,3 +148,37 @@ def test_maintenance_table_after_requests(spark):
     assert rows[3].codigo_empleado == "a1" and rows[3].estado == "activo"
     assert rows[3].fecha_creacion == rows[3].fecha_modificacion == dt.datetime(2024, 2, 2)
     assert len(rows) == 3
+
+
+def test_requests_reach_employees_that_the_feed_created(spark, monkeypatch):
+    """Made-up feed: two creations, edits and a deactivation of the new ids, and twelve edits of one employee."""
+    t0 = dt.datetime(2024, 1, 1)
+    emps = frame(spark, "empleados", [
+        {"id_empleado": 2, "codigo_empleado": "B2", "nombres": "Ana", "apellidos": "Paz", "dpi": "222", "estado": "activo",
+         "fecha_ingreso": dt.date(2020, 1, 1), "fecha_creacion": t0, "fecha_modificacion": t0},
+    ])
+    people = {
+        1: ("crear", None, "B2", "900"), 2: ("editar", 3, "X", "1"), 3: ("crear", None, "C3", "333"), 4: ("editar", 3, "C3x", "333"),
+        5: ("crear", None, "C3", "444"), 6: ("eliminar", 4, None, None), 7: ("eliminar", 3, None, None), 8: ("editar", 5, "Y", "2"),
+    } | {seq: ("editar", 2, "B2", "222") for seq in range(10, 22)}
+    requests = frame(spark, "employee_requests", [
+        {"seq": seq, "accion": accion, "id_empleado": emp, "submitted_at": t0 + dt.timedelta(days=seq)}
+        | ({} if accion == "eliminar" else {
+            "codigo_empleado": code, "nombres": f"N{seq // 15}", "apellidos": "Paz", "dpi": dpi, "fecha_ingreso": "2024-01-02", "salario_base": "5000",
+        })
+        for seq, (accion, emp, code, dpi) in people.items()
+    ])
+    rounds = []
+    one_round = maintenance._round
+    monkeypatch.setattr(maintenance, "_round", lambda *a: rounds.append(1) or one_round(*a))
+    after, decisions = maintenance.employee_maintenance(requests, emps, frame(spark, "puestos", [{"id_puesto": 1}]))
+    results = {r.seq: (r.resultado, r.id_empleado) for r in decisions.collect()}
+    assert results == {
+        1: ("codigo_duplicado", None), 2: ("id_desconocido", 3), 3: ("creado", 3), 4: ("actualizado", 3), 5: ("creado", 4),
+        6: ("desactivado", 4), 7: ("desactivado", 3), 8: ("id_desconocido", 5),
+    } | {seq: ("actualizado", 2) for seq in range(10, 22)}
+    rows = {r.id_empleado: r for r in after.collect()}
+    assert (rows[3].codigo_empleado, rows[3].estado, rows[3].fecha_creacion.day, rows[3].fecha_modificacion.day) == ("C3x", "inactivo", 4, 8)
+    assert (rows[4].codigo_empleado, rows[4].estado) == ("C3", "inactivo")
+    assert (rows[2].nombres, rows[2].fecha_modificacion.day) == ("N1", 16)  # the first edit with the last name
+    assert len(rows) == 3 and len(rounds) <= 10
