@@ -32,9 +32,14 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "orden") -> Data
     session's checkpoint folder; of their files, only one row count each meets in
     one task.
     """
+    return _numbered(df.repartitionByRange(*order).sortWithinPartitions(*order), name)
+
+
+def _numbered(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` and number its rows from 1, file by file."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/ranked-{uuid4().hex}"
-    df.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    df.write.parquet(path)
     number = F.regexp_extract("_metadata.file_name", _FILE_NUMBER, 1).cast("long")
     ordered = spark.read.schema(df.schema).parquet(path).select(
         "*", number.alias("_file"), F.col("_metadata.row_index").alias("_place")
@@ -48,5 +53,9 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "orden") -> Data
 
 def consecutive_ids(df: DataFrame, order: list[Column], base: int, name: str) -> DataFrame:
     """Ids ``base + 1, base + 2, ...`` in ``order`` (an auto-increment over a batch)."""
-    ranked = global_rank(df, order, "_rank")
-    return ranked.withColumn(name, (F.lit(base).cast("long") + F.col("_rank")).cast("long")).drop("_rank")
+    return global_rank(df, order, name).withColumn(name, F.col(name) + F.lit(base).cast("long"))
+
+
+def ids_in_blocks(df: DataFrame, base: int, name: str) -> DataFrame:
+    """Unique ids above ``base`` without a sort: each written file gets a block as long as it has rows."""
+    return _numbered(df, name).withColumn(name, F.col(name) + F.lit(base).cast("long"))

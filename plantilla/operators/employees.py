@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from plantilla.functions.money import quetzales
 from plantilla.functions.ranking import catalog_rank, global_rank
-from plantilla.functions.text import fold, full_name, upper_first
+from plantilla.functions.text import UNASSIGNED, fold, full_name, upper_first
 
 DAYS_PER_YEAR = Decimal("365.25")
-# Text shown for an employee with no position or department.
-UNASSIGNED = "Sin asignar"
 
 
 def _date(value: dt.date | str) -> Column:

@@ -72,8 +72,12 @@ def bonus_period_pay(nomina: DataFrame, year: int) -> DataFrame:
     in_period = nomina.filter(
         (F.col("anio") == year) | ((F.col("anio") == year - 1) & (F.col("mes") >= 7))
     )
+    return _period_pay(in_period, "id_empleado")
+
+
+def _period_pay(rows: DataFrame, *keys: str) -> DataFrame:
     usable = F.col("bonificacion_decreto").isNotNull()
-    return in_period.groupBy("id_empleado").agg(
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("filas"),
         F.count_if(usable).alias("usables"),
         F.sum(F.when(usable, F.col("salario_ordinario") + F.col("bonificacion_decreto"))).alias("suma"),
@@ -89,13 +93,17 @@ def annual_bonus(empleados: DataFrame, nomina: DataFrame, year: int) -> DataFram
     ``annual_bonus_rejects``). Payroll is aggregated per employee before the
     join with the employee table.
     """
-    pay = bonus_period_pay(nomina, year).filter(F.col("usables") > 0)
+    return _bonuses(bonus_period_pay(nomina, year).withColumn("anio", F.lit(year)), empleados)
+
+
+def _bonuses(pay: DataFrame, empleados: DataFrame) -> DataFrame:
+    """The bonus of each employee and year of ``pay`` with a usable payroll row."""
     hired = empleados.select("id_empleado", "fecha_ingreso")
     average = to_cents(F.col("suma").cast("decimal(30,2)") / F.col("usables").cast("decimal(20,0)"))
-    months = F.when(F.year("fecha_ingreso") == year, 13 - F.month("fecha_ingreso")).otherwise(12).cast("int")
-    rows = pay.join(hired, "id_empleado").select(
+    months = F.when(F.year("fecha_ingreso") == F.col("anio"), 13 - F.month("fecha_ingreso")).otherwise(12).cast("int")
+    rows = pay.filter(F.col("usables") > 0).join(hired, "id_empleado").select(
         "id_empleado",
-        F.lit(year).cast("int").alias("anio"),
+        F.col("anio").cast("int").alias("anio"),
         average.alias("salario_promedio"),
         months.alias("meses_trabajados"),
     )
@@ -103,6 +111,33 @@ def annual_bonus(empleados: DataFrame, nomina: DataFrame, year: int) -> DataFram
     return rows.withColumn("monto_bono", amount)
 
 
+def bonus_vs_payroll_reconciliation(bono_14: DataFrame, empleados: DataFrame, nomina: DataFrame) -> DataFrame:
+    """Stored bonuses beside those that payroll gives, for every year with a stored bonus.
+
+    One pass over payroll serves all years: a row counts for the bonus of its own year,
+    and from July also for that of the next.
+    """
+    years = bono_14.select("anio").distinct()
+    bonus_years = F.array_compact(F.array(F.col("anio"), F.when(F.col("mes") >= 7, F.col("anio") + 1)))
+    counted = nomina.select(
+        "id_empleado", "salario_ordinario", "bonificacion_decreto", F.explode(bonus_years).alias("anio")
+    ).join(years, "anio", "left_semi")
+    computed = _bonuses(_period_pay(counted, "id_empleado", "anio"), empleados).select(
+        "id_empleado", "anio", F.col("monto_bono").alias("monto_calculado")
+    )
+    stored = bono_14.select("id_empleado", "anio", F.col("monto_bono").alias("monto_registrado"), F.lit(True).alias("_stored"))
+    difference = (F.col("monto_registrado") - F.col("monto_calculado")).cast("decimal(11,2)")
+    result = (
+        F.when(F.col("_stored").isNull(), "sin_registro")
+        .when(F.col("monto_calculado").isNull(), "sin_nomina")
+        .when(difference == 0, "coincide")
+        .otherwise("difiere")
+    )
+    return stored.join(computed, ["id_empleado", "anio"], "full_outer").select(
+        "id_empleado", "anio", "monto_registrado", "monto_calculado", difference.alias("diferencia"), result.alias("resultado")
+    )
+
+
 def annual_bonus_rejects(empleados: DataFrame, nomina: DataFrame, year: int) -> DataFrame:
     """Employees whose bonus cannot be computed: ``sin_nomina`` (no payroll
     row in the period) or ``sin_bonificacion`` (every row there lacks the bonus)."""

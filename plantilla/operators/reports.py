@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantilla.functions.ranking import catalog_rank, global_rank
-from plantilla.functions.text import fold, full_name
+from plantilla.functions.text import UNASSIGNED, fold, full_name, upper_first
 
 
 def report_day(preset: str, today: dt.date) -> dt.date:
@@ -151,6 +151,56 @@ def daily_attendance(
     return ranked.select(*asistencia.columns, "empleado", "codigo_empleado", "puesto", "orden")
 
 
+def format_attendance(rows: DataFrame) -> DataFrame:
+    """Rows of ``daily_attendance`` as the listing shows them: ``HH:MM`` times, ``8.50h``,
+    and placeholders for what is missing."""
+
+    def text_or(c: str, placeholder: str) -> Column:
+        return F.when(F.col(c).isNull() | F.col(c).isin("", "0"), placeholder).otherwise(F.col(c))
+
+    def clock(c: str) -> Column:
+        hours, minutes = F.floor(F.col(c) / 3600), F.floor(F.col(c) % 3600 / 60)
+        return F.when(F.col(c).isNull(), "-").otherwise(F.format_string("%02d:%02d", hours, minutes))
+
+    hours = lambda c: F.concat(F.col(c).cast("decimal(4,2)").cast("string"), F.lit("h"))
+    return rows.select(
+        "id_asistencia", "empleado", "codigo_empleado",
+        text_or("puesto", UNASSIGNED).alias("puesto_txt"),
+        clock("hora_entrada").alias("entrada_txt"),
+        clock("hora_salida").alias("salida_txt"),
+        F.coalesce(hours("horas_trabajadas"), F.lit("-")).alias("horas_txt"),
+        F.when(F.col("horas_extra") > 0, hours("horas_extra")).otherwise("-").alias("extra_txt"),
+        F.coalesce(upper_first("estado"), F.lit("")).alias("estado_txt"),
+        text_or("observaciones", "-").alias("observaciones_txt"),
+        "orden",
+    )
+
+
+def staff_turnover_by_department(empleados: DataFrame, puestos: DataFrame) -> DataFrame:
+    """Hires, exits and the resulting staff per department and month (a NULL department is a group).
+
+    Every hire adds one and every exit takes one away, so the staff at the end of a
+    month is a running total over the few rows of a department. An exit before the hire
+    does not count.
+    """
+    hire = F.struct(F.trunc("fecha_ingreso", "month").alias("month"), F.lit(1).alias("in"), F.lit(0).alias("out"))
+    leave = F.struct(F.trunc("fecha_salida", "month").alias("month"), F.lit(0).alias("in"), F.lit(1).alias("out"))
+    events = F.array_compact(F.array(
+        F.when(F.col("fecha_ingreso").isNotNull(), hire), F.when(F.col("fecha_salida") >= F.col("fecha_ingreso"), leave)
+    ))
+    per_position = empleados.select("id_puesto", F.explode(events).alias("e")).groupBy("id_puesto", "e.month").agg(
+        F.sum("e.in").alias("altas"), F.sum("e.out").alias("bajas")
+    )
+    per_department = per_position.join(puestos.select("id_puesto", "id_departamento"), "id_puesto", "left").groupBy(
+        "id_departamento", "month"
+    ).agg(F.sum("altas").alias("altas"), F.sum("bajas").alias("bajas"))
+    so_far = Window.partitionBy("id_departamento").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return per_department.select(
+        "id_departamento", F.year("month").alias("anio"), F.month("month").alias("mes"), "altas", "bajas",
+        F.sum(F.col("altas") - F.col("bajas")).over(so_far).alias("plantilla"),
+    )
+
+
 def latest_attendance(asistencia: DataFrame, empleados: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most recently registered rows (by ``fecha_registro``, then
     higher ``id_asistencia``), with employee name and code; ``rango`` 1..k.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantilla.functions.ranking import ids_in_blocks
 from plantilla.operators import changes as ops
 from plantilla.operators import logins
 from plantilla.session import tables_root
@@ -77,6 +78,16 @@ def audit_log(spark: SparkSession, location: str) -> DataFrame:
     return login_rows.unionByName(ops.account_audit_rows(decisions))
 
 
+def activity_log_append(spark: SparkSession, location: str, output_root: str | None = None) -> DataFrame:
+    """The stored activity log with the rows of ``audit_log`` added, written as a new
+    version of ``activity_log``. Added rows get ids above the stored ones."""
+    stored = Tables(spark, location).log_actividades
+    highest = stored.agg(F.max("id_log")).first()[0] or 0
+    added = ids_in_blocks(audit_log(spark, location).drop("origen", "seq"), highest, "id_log")
+    path = write_snapshot(stored.unionByName(added), output_root or tables_root(spark), "activity_log", schema_name="log_actividades")
+    return spark.read.parquet(path)
+
+
 def employee_maintenance(spark: SparkSession, location: str, output_root: str | None = None) -> DataFrame:
     """Apply every employee request in arrival order and persist: the
     decisions with refusal reasons (``employee_decisions``) and the new

@@ -44,6 +44,11 @@ def annual_bonus_rejects(spark: SparkSession, location: str, year: int = BONUS_Y
     return ops.annual_bonus_rejects(t.empleados, t.nomina, year)
 
 
+def bonus_vs_payroll_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return ops.bonus_vs_payroll_reconciliation(t.bono_14, t.empleados, t.nomina)
+
+
 def upsert_annual_bonus(
     spark: SparkSession, location: str, year: int = BONUS_YEAR, calculated_on: dt.date = AS_OF
 ) -> DataFrame:

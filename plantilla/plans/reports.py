@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantilla.operators import leave
 from plantilla.operators import reports as ops
 from plantilla.sources.tables import Tables
 
@@ -44,6 +45,25 @@ def daily_attendance(spark: SparkSession, location: str, fecha: dt.date = REPORT
     return ops.daily_attendance(t.asistencia, t.empleados, t.puestos, fecha)
 
 
+def attendance_listing(spark: SparkSession, location: str, fecha: dt.date = REPORT_DAY) -> DataFrame:
+    """The day's attendance as users see it."""
+    return ops.format_attendance(daily_attendance(spark, location, fecha))
+
+
+def staff_turnover_by_department(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return ops.staff_turnover_by_department(t.empleados, t.puestos)
+
+
+def leave_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return leave.leave_reconciliation(t.asistencia, t.permisos, t.vacaciones)
+
+
+def absence_spells(spark: SparkSession, location: str) -> DataFrame:
+    return leave.absence_spells(Tables(spark, location).asistencia)
+
+
 def daily_attendance_count(spark: SparkSession, location: str, fecha: dt.date = REPORT_DAY) -> DataFrame:
     t = Tables(spark, location)
     return ops.daily_attendance_count(t.asistencia, t.empleados, fecha)

@@ -386,7 +386,7 @@ _TABLES = [
     ),
 ]
 
-# Raw feeds the jobs take in: form posts and authentication attempts.
+# Raw feeds the jobs take in: form posts, authentication attempts and access grants.
 _FEEDS = [
     Table(
         "attendance_submissions",
@@ -423,6 +423,7 @@ _FEEDS = [
         ),
         required=("seq", "submitted_at"),
     ),
+    Table("grants", (("username", STR), ("modulo", STR), ("accion", STR)), required=("username", "modulo", "accion")),
 ]
 
 TABLES: dict[str, Table] = {t.name: t for t in _TABLES + _FEEDS}

@@ -12,7 +12,7 @@ import duckdb
 TABLES = (
     "departamentos", "puestos", "roles", "empleados", "usuarios", "asistencia",
     "attendance_submissions", "nomina", "bono_14", "login_attempts", "employee_requests",
-    "account_requests",
+    "account_requests", "permisos", "vacaciones", "log_actividades", "grants",
 )
 
 
