@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,13 @@ def lists(arrays: Sequence[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, type=kind))
 
 
+def by_position(names: Sequence[str], back: bool = False) -> list[Column]:
+    """Columns under names that no helper column has, or ``back`` under their own."""
+    if back:
+        return [F.col(f"column_{i}").alias(name) for i, name in enumerate(names)]
+    return [F.col(f"`{name}`").alias(f"column_{i}") for i, name in enumerate(names)]
+
+
 def append_columns(
     df: DataFrame,
     columns: Sequence[str],

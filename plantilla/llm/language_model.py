@@ -102,11 +102,13 @@ def from_bytes(data: bytes, part: int, width: int) -> np.ndarray:
 
 
 def counts_to_bytes(counts: np.ndarray) -> bytes:
-    return counts.astype(">u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """As many bytes for each count as the largest needs, and that number first."""
+    width = max(1, -(-int(counts.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + to_bytes(counts, width)
 
 
 def counts_from_bytes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(">u4").ravel().astype(np.int64)
+    return from_bytes(data[1:], 0, data[0]).astype(np.int64)
 
 
 def sparse_to_bytes(counts: np.ndarray) -> bytes:

@@ -8,19 +8,21 @@ fits it best under all three.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, reduce
 from math import ceil
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from plantilla.llm.batches import append_columns, lists
-from plantilla.llm.pieces import PieceEncoder
+from plantilla.llm.batches import append_columns, by_position, lists
+from plantilla.llm.byte_bpe import SPLIT, read_ranks
 from plantilla.llm.storage import written
 
 # Pieces packed together. Each group leaves about one sequence half full, whose pieces are packed again.
@@ -78,65 +80,52 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: bytes) -> PieceEncoder:
-    """The encoder for a tokenizer's JSON definition; a worker builds it once."""
-    tokenizer = Tokenizer.from_str(definition.decode())
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    vocabulary = tokenizer.get_vocab()
-    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    for token, i in vocabulary.items():
-        sizes[i] = len(token)  # a character stands for a byte
-
-    def ids(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(pieces: list[str], words: bool) -> list[bytes]:
-        if not words:
-            return [i.tobytes() for i in ids(pieces)]
-        found = []
-        for start in range(0, len(pieces), 5000):  # a call for each word would cost more than its tokens
-            some = pieces[start : start + 5000]
-            together = ids(["".join(some)])[0]
-            ends = np.cumsum([len(p.encode()) for p in some])
-            cuts = (4 * np.searchsorted(np.cumsum(sizes[together]), ends) + 4).tolist()
-            data = together.tobytes()
-            found += [data[a:b] for a, b in zip([0, *cuts], cuts)]
-        return found
-
-    return PieceEncoder(encode)
-
-
-def cut_pieces(docs: DataFrame, definition: bytes, tokens: int = 2048, end_id: int = 0, column: str = "text") -> DataFrame:
-    """A row for each piece of each document, with ``piece``, ``start``, ``length`` and ``ids``.
+def encoder(ranks: bytes) -> Callable[[str], np.ndarray]:
+    """The function from a text to its token ids, by a rank file's content; a worker builds it once."""
+    known = {token: i for i, token in enumerate(read_ranks(ranks))}
+    coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
+    return lambda text: coder.encode_to_numpy(text, disallowed_special=())
+
+
+def cut_pieces(
+    docs: DataFrame, ranks: bytes, tokens: int = 2048, end_id: int = 0, column: str = "text", keep_ids: bool = True
+) -> DataFrame:
+    """A row for each piece of each document, with ``piece``, ``start``, ``length``, ``ids_crc32`` and ``ids``.
 
     A document's ids are those of its whole text (null: empty) and ``end_id``.
     Only documents of over ``tokens`` ids are cut: into pieces of that length,
-    where the first takes what is left over. The text column goes, and columns
-    of the added names are replaced.
+    where the first takes what is left over. ``ids_crc32`` is the checksum of a piece's
+    ids as little-endian 32-bit numbers. Without ``keep_ids`` the ids themselves do not
+    leave the task that made them. The text column goes, and columns of the added names
+    are replaced.
     """
 
     def make():
-        encode = encoder(definition)
+        encode = encoder(ranks)
 
         def pieces(texts: list[str]):
-            cut = []
-            for ids in encode(texts):
-                whole = np.append(ids, np.uint32(end_id))
-                cut.append(np.split(whole, np.arange((len(whole) - 1) % tokens + 1, len(whole), tokens)))
-            ends = pa.array(np.cumsum([0, *map(len, cut)], dtype=np.int32))
-            return (pa.ListArray.from_arrays(ends, lists([p for ps in cut for p in ps], pa.int32())),)
+            cut, counts = [], []
+            for text in texts:
+                ids = np.append(encode(text), np.uint32(end_id)).astype("<u4")
+                parts = np.split(ids, np.arange((len(ids) - 1) % tokens + 1, len(ids), tokens))
+                counts.append(len(parts))
+                cut += parts
+            fields = {"length": pa.array(list(map(len, cut)), pa.int64()), "ids_crc32": pa.array(list(map(crc32, cut)), pa.int64())}
+            if keep_ids:
+                fields["ids"] = lists(cut, pa.int32())
+            ends = pa.array(np.cumsum([0, *counts], dtype=np.int32))
+            return (pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(list(fields.values()), list(fields))),)
 
         return pieces
 
-    rest = docs.drop("piece", "start", "length", "ids")
-    coded = append_columns(rest, [column], "_pieces array<array<int>>", make).drop(column)
-    first = F.size(F.get("_pieces", F.lit(0)))
-    start = F.when(F.col("piece") == 0, 0).otherwise(F.col("_first") + (F.col("piece") - 1) * tokens)
-    return (
-        coded.select("*", first.cast("long").alias("_first"), F.posexplode("_pieces").alias("piece", "ids"))
-        .withColumns({"start": start.cast("long"), "length": F.size("ids").cast("long")})
-        .drop("_first", "_pieces")
-    )
+    names = [c for c in docs.columns if c.lower() not in {"piece", "start", "length", "ids", "ids_crc32", column.lower()}]
+    kept = docs.select(*by_position(names), F.col(column).alias("text"))
+    kind = "length: bigint, ids_crc32: bigint" + (", ids: array<int>" if keep_ids else "")
+    coded = append_columns(kept, ["text"], f"pieces array<struct<{kind}>>", make).drop("text")
+    first = F.get("pieces", F.lit(0))["length"]
+    start = F.when(F.col("piece") == 0, 0).otherwise(F.col("first") + (F.col("piece") - 1) * tokens).cast("long")
+    rows = coded.select("*", first.alias("first"), F.posexplode("pieces").alias("piece", "cut"))
+    return rows.select(*by_position(names, back=True), "piece", start.alias("start"), "cut.*")
 
 
 def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int = GROUP_PIECES) -> DataFrame:
@@ -148,9 +137,9 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int =
     from offset 0. No other column matters, so null ids and repeated rows are packed
     like any other. Columns of the added names are replaced.
     """
-    rows = pieces.drop("sequence_id", "offset")
-    names = [*rows.columns, "sequence_id", "offset"]
-    rows = written(rows.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    names = [c for c in pieces.columns if c.lower() not in {"sequence_id", "offset"}]
+    rows = pieces.select(*by_position(names), F.col("length"), F.monotonically_increasing_id().alias("_row"))
+    rows = written(rows, "pieces")
     schema = StructType([*rows.schema, *StructType.fromDDL("sequence_id long, offset long, _last boolean")])
 
     def fit(group: pa.Table) -> pa.Table:
@@ -177,4 +166,4 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int =
         full.append(packed.where("NOT _last"))
         first, groups = first + groups, fewer
         packed = deal(rest, groups, first)
-    return reduce(DataFrame.unionAll, full, packed).select(names)
+    return reduce(DataFrame.unionAll, full, packed).select(*by_position(names, back=True), "sequence_id", "offset")

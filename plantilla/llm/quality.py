@@ -16,8 +16,11 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantilla.llm.batches import by_position
+
 BUCKETS = 1 << 16
 THRESHOLD = -0.5
+TRUSTED_DOCUMENTS = 100_000
 MIN_WORDS = 20
 MAX_REPEATED = 0.30
 WINDOW_WORDS = 8
@@ -80,10 +83,12 @@ def ngram_buckets(text: Column) -> Column:
 def bucket_weights(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> list[float]:
     """For each bucket, the logarithm of its share in trusted text over its share in all text.
 
-    ``trusted`` holds the ids of trusted documents. Shares are smoothed by one
-    count a bucket. Without trusted documents all weights are zero.
+    ``trusted`` holds the ids of trusted documents, of which at most ``TRUSTED_DOCUMENTS``
+    count, the first by a hash of the id. All documents are raw text. Shares are smoothed
+    by one count a bucket. Without trusted documents all weights are zero.
     """
-    ids = trusted.select(F.col(id_column).alias("_id")).distinct().withColumn("_trusted", F.lit(1))
+    ids = trusted.select(F.col(id_column).alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(TRUSTED_DOCUMENTS)
+    ids = F.broadcast(ids.withColumn("_trusted", F.lit(1)))  # so that no text is shuffled
     texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
     grams = texts.join(ids, "_id", "left").select("_trusted", F.explode(ngram_buckets(F.col("_text"))).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("trusted"))
@@ -115,22 +120,24 @@ def judge_quality(
     weights = bucket_weights(docs, trusted, id_column, text_column)
     table = F.split(F.lit(",".join(f"{w:.6g}" for w in weights)), ",").cast("array<double>")
     text = F.coalesce(F.col(text_column), F.lit(""))
-    words, grams = F.col("_words"), F.col("_grams")
+    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "quality_score", "base_failed", "kept"]
+    names = [c for c in docs.columns if c.lower() not in added]
+    words, grams = F.col("words"), F.col("grams")
     total = F.aggregate(grams, F.lit(0.0), lambda a, b: a + F.get(table, b))
     return (
-        docs.withColumns({"_words": words_of(text), "_grams": ngram_buckets(text)})
+        docs.select(*by_position(names), text.alias("text"), words_of(text).alias("words"), ngram_buckets(text).alias("grams"))
         .withColumns({
             "n_words": F.size(words).cast("long"),
             "word_chars": F.aggregate(words, F.lit(0), lambda a, w: a + F.char_length(w)).cast("long"),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOLS)).cast("long"),
-            "n_dup_lines": repeated_lines(text).cast("long"),
+            "n_symbols": F.regexp_count("text", F.lit(_SYMBOLS)).cast("long"),
+            "n_dup_lines": repeated_lines(F.col("text")).cast("long"),
             "n_repeat_words": repeated_words(words).cast("long"),
             "quality_score": F.when(F.size(grams) > 0, total / F.size(grams)).otherwise(0.0),
         })
-        .drop("_words", "_grams")
         .withColumn(
             "base_failed",
             (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > int(100 * MAX_REPEATED) * F.col("n_words")),
         )
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality_score") >= threshold))
+        .select(*by_position(names, back=True), *added)
     )

@@ -7,14 +7,10 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 from pathlib import Path
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from plantilla.llm import (
     byte_bpe,
@@ -67,15 +63,9 @@ def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-@F.pandas_udf(LongType())
-def ids_crc32(ids: pd.Series) -> pd.Series:
-    return ids.map(lambda row: zlib.crc32(np.asarray(row, "<u4").tobytes()))
-
-
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Sequences of 2,048 tokens: a row for each piece of a document with its place and a digest of its ids."""
-    pieces = packing.cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
-    return packing.pack(pieces.withColumn("ids_crc32", ids_crc32("ids")).drop("ids"))
+    return packing.pack(packing.cut_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), keep_ids=False))
 
 
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:

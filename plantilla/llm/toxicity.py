@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from copy import copy
 from dataclasses import dataclass, field
 from math import log
 
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plantilla.llm.batches import append_columns
 from plantilla.llm.storage import written
@@ -36,7 +38,7 @@ SAMPLE_DOCUMENTS = 2000
 FALSE_ALARM = 10
 
 _WORD = re.compile(r"[^\W\d_]+")
-_REMEMBERED = 500_000
+_REMEMBERED = 100_000
 
 
 def word_ngrams(word: Column) -> Column:
@@ -77,10 +79,19 @@ class SpellingModels:
         before = Counter(s[1:] for s in toxic.keys() | ordinary.keys() if len(s) > 1)
         self.shared = Counts(before)
         self.letters = 1 + sum(len(s) == 1 for s in before)
+        self.forget()
+
+    def forget(self) -> None:
         self.words: dict[str, float] = {}
         self.ratios: dict[str, float] = {}
         self.shares: dict[str, float] = {"": 1 / self.letters}
 
+    def for_task(self) -> SpellingModels:
+        """These models with a memory of their own, which goes when the task ends."""
+        own = copy(self)
+        own.forget()
+        return own
+
     def continuation(self, s: str) -> float:
         share = self.shares.get(s)
         if share is None:
@@ -162,7 +173,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, id_colum
     keyed = written(distinct.withColumn("key", F.xxhash64("id", F.lit(1))), "labels")
     chosen = [r for c in (0, 1) for r in keyed.where(F.col("toxic") == c).orderBy("key", "mark").limit(per_class).collect()]
     chosen = [(r["id"], r["mark"], r["toxic"], int(i % 4 == 3)) for i, r in enumerate(chosen)]
-    kept = docs.sparkSession.createDataFrame(chosen, "id long, mark long, toxic int, part int")
+    kept = docs.sparkSession.createDataFrame(chosen, StructType([keyed.schema["id"], *StructType.fromDDL("mark long, toxic int, part int")]))
     found = texts.join(F.broadcast(kept), "id").where(F.xxhash64("text") == F.col("mark"))
     return found.select("id", "toxic", "part", "text").dropDuplicates(["text"])
 
@@ -208,7 +219,7 @@ def compare_texts(docs: DataFrame, models: SpellingModels, text_column: str) ->
     shared = docs.sparkSession.sparkContext.broadcast(models)  # its size is bound by the sample's
 
     def make():
-        own = shared.value
+        own = shared.value.for_task()
         return lambda texts: (own.worst_passages(texts),)
 
     return append_columns(docs, [text_column], "difference double", make)
@@ -229,7 +240,7 @@ def score_toxicity(
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def make():
-        own = shared.value
+        own = shared.value.for_task()
 
         def score(texts: list[str]):
             scores = [scale.score(d) for d in own.worst_passages(texts)]

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 from itertools import product
 from pathlib import Path
@@ -245,13 +246,13 @@ def test_quality_statistics_and_verdicts(spark):
 
 
 def test_packing_keeps_ids_and_every_capacity(odd):
-    definition = tokenizer_file("byte_bpe_50k.json")
-    reference = Tokenizer.from_str(definition.decode())
+    reference = Tokenizer.from_str(tokenizer_file("byte_bpe_50k.json").decode())
     reference.encode_special_tokens = True
-    pieces = packing.cut_pieces(odd, definition, tokens=256)
+    pieces = packing.cut_pieces(odd, tokenizer_file("byte_bpe_50k.tiktoken"), tokens=256)
     whole = defaultdict(dict)
     for r in pieces.where("doc_id IS NOT NULL AND doc_id < 16").collect():
         assert r["length"] == len(r["ids"]) <= 256
+        assert r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes())
         whole[r["doc_id"]][r["start"]] = r["ids"]
     for i, parts in whole.items():
         ids = [x for _, part in sorted(parts.items()) for x in part]
@@ -347,3 +348,39 @@ def test_one_document_of_each_group_stays(odd):
     assert texts.count("same text here twice") == 1
     assert sum(not (t or "").strip() for t in texts) == 1
     assert near_duplicates.drop_near_duplicates(odd.limit(0)).count() == 0
+
+
+def test_callers_columns_survive_whatever_their_names(odd):
+    names = ["_words", "_grams", "text_", "words", "_row", "_last", "_group", "_pieces", "pieces", "first", "cut"]
+    docs = odd.select("doc_id", "text", *(F.lit(n).alias(n) for n in names))
+    judged = quality.judge_quality(docs, docs.select("doc_id").limit(3))
+    packed = packing.pack(packing.cut_pieces(docs, tokenizer_file("byte_bpe_50k.tiktoken"), keep_ids=False))
+    for found in (judged, packed):
+        assert {tuple(r) for r in found.select(names).collect()} == {tuple(names)}
+
+
+def test_trusted_documents_are_bounded_and_no_text_is_shuffled(spark, odd, monkeypatch):
+    monkeypatch.setattr(quality, "TRUSTED_DOCUMENTS", 2)
+    few = quality.bucket_weights(odd, odd.select("doc_id"))
+    ids = odd.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(2)
+    assert few == quality.bucket_weights(odd, ids) and any(few)
+
+
+def test_likelihood_ratio_against_plain_counts(spark):
+    """Made-up texts; the weights of a bucket from counts of the same buckets."""
+    texts = ["good words here", "bad stuff", "good stuff, good words", "other"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    grams = {r.doc_id: r.g for r in docs.select("doc_id", quality.ngram_buckets(F.col("text")).alias("g")).collect()}
+    raw, trusted = Counter(b for g in grams.values() for b in g), Counter(grams[0] + grams[2])
+    n_raw, n_trusted = (sum(c.values()) + quality.BUCKETS for c in (raw, trusted))
+    weight = lambda b: math.log((trusted[b] + 1) / n_trusted) - math.log((raw[b] + 1) / n_raw)
+    judged = quality.judge_quality(docs, docs.where("doc_id IN (0, 2)"))
+    for r in judged.collect():
+        assert r.quality_score == pytest.approx(sum(map(weight, grams[r.doc_id])) / len(grams[r.doc_id]), abs=1e-4)
+
+
+def test_counts_of_any_size_are_sent_whole():
+    for counts in ([], [0], [1, 255], [5, 4_294_967_301, 0], [2**52 + 1, 3]):
+        counts = np.array(counts, np.int64)
+        assert (language_model.counts_from_bytes(language_model.counts_to_bytes(counts)) == counts).all()
+        assert (language_model.sparse_from_bytes(language_model.sparse_to_bytes(counts), len(counts)) == counts).all()
