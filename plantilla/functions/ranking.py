@@ -8,12 +8,10 @@ in its file, plus the rows of the files before.
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantilla.session import checkpoint_dir
+from plantilla.session import scratch_table
 
 # The number in the name of a written file, which follows the order of the ranges.
 _FILE_NUMBER = r"^part-(\d+)"
@@ -37,11 +35,8 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "orden") -> Data
 
 def _numbered(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` and number its rows from 1, file by file."""
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/ranked-{uuid4().hex}"
-    df.write.parquet(path)
     number = F.regexp_extract("_metadata.file_name", _FILE_NUMBER, 1).cast("long")
-    ordered = spark.read.schema(df.schema).parquet(path).select(
+    ordered = scratch_table(df).select(
         "*", number.alias("_file"), F.col("_metadata.row_index").alias("_place")
     )
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)

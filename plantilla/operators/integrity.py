@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from plantilla.functions.text import fold
 from plantilla.schema import STORED_TABLES, TABLES, table
+from plantilla.session import scratch_table
 
 UNIQUE = "unico"
 FOREIGN = "foranea"
@@ -64,13 +65,17 @@ def key_values(name: str, df: DataFrame) -> DataFrame:
 
 def check_unique_all(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose key value also occurs in another row of the same table, for
-    every declared key of every table, in one aggregate and one semi join.
+    every declared key of every table.
 
-    Every (table, key, value) is counted with partial aggregation, so a value
-    shared by a large share of rows costs one counter per task; the offending
-    rows are then picked with a semi join.
+    First only hashes of the values are counted, with partial aggregation, so a value
+    that many rows share costs one counter per task. Hashes found more than once are few.
+    They are written, so that Spark knows their size and picks their rows without
+    shuffling the tables again; those rows alone are compared by value.
     """
-    values = reduce(DataFrame.unionByName, [key_values(n, df) for n, df in tables.items()])
+    everything = reduce(DataFrame.unionByName, [key_values(n, df) for n, df in tables.items()]).withColumn("_h", F.xxhash64("valor"))
+    place = ["tabla", "clave", "_h"]
+    repeated = everything.groupBy(*place).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(*place)
+    values = everything.join(scratch_table(repeated), place, "left_semi").drop("_h")
     dups = (
         values.groupBy("tabla", "clave", "valor")
         .agg(F.count(F.lit(1)).alias("_n"))

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantilla.functions.money import IGSS_EMPLOYEE_RATE, rate_of, to_cents
+from plantilla.functions.money import IGSS_EMPLOYEE_RATE, STATUTORY_BONUS, rate_of, to_cents
 from plantilla.functions.ranking import consecutive_ids
 from plantilla.operators.employees import service_years_expr
 from plantilla.schema import table
@@ -257,3 +257,89 @@ def overtime_by_employee_month(asistencia: DataFrame, nomina: DataFrame) -> Data
     zero = F.lit(0).cast(_TOTAL)
     apart = F.coalesce("horas_extra_asistencia", zero) - F.coalesce("horas_extra_nomina", zero)
     return worked.join(paid, keys, "full").withColumn("diferencia_horas", apart.cast(_TOTAL))
+
+
+def payroll_bridge(nomina: DataFrame, empleados: DataFrame, puestos: DataFrame) -> DataFrame:
+    """Each department's monthly earnings explained by the month before.
+
+    Every payroll row counts twice: in its own month, and as the earnings before in the
+    next. One aggregate then has both sides of an employee's month, so payroll is not
+    joined with itself. Months without payroll are no months to explain, nor is the first.
+    """
+    month = (F.col("anio") * 12 + F.col("mes") - 1).cast("int")
+    amounts = ["total_ingresos", "salario_ordinario", "horas_extra_pago"]
+    paid = nomina.select("id_empleado", month.alias("month"), *(F.coalesce(c, F.lit(0).cast("decimal(10,2)")).alias(c) for c in amounts))
+    both = paid.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
+    side = lambda c, later: F.coalesce(F.sum(F.when(F.col("later") == later, F.col(c))), F.lit(0)).cast(_TOTAL)
+    per_employee = both.groupBy("id_empleado", (F.col("month") + F.col("later")).alias("month")).agg(
+        *(side(c, 0).alias(c) for c in amounts), *(side(c, 1).alias(f"{c}_before") for c in amounts),
+        F.min("later").alias("_first"), F.max("later").alias("_last"),
+    )
+    months = paid.select("month").distinct()
+    months = months.join(months.agg(F.min("month").alias("month")), "month", "left_anti")
+    here, before = F.col("_first") == 0, F.col("_last") == 1
+    change = lambda c: F.when(here & before, F.col(c) - F.col(f"{c}_before")).otherwise(0)
+    parts = {
+        "ingresos_anterior": F.col("total_ingresos_before"),
+        "entradas": F.when(~before, F.col("total_ingresos")).otherwise(0),
+        "salidas": F.when(~here, F.col("total_ingresos_before")).otherwise(0),
+        "cambio_salario": change("salario_ordinario"),
+        "cambio_horas_extra": change("horas_extra_pago"),
+        "cambio_otros": change("total_ingresos") - change("salario_ordinario") - change("horas_extra_pago"),
+        "ingresos": F.col("total_ingresos"),
+    }
+    place = empleados.select("id_empleado", "id_puesto").join(puestos.select("id_puesto", "id_departamento"), "id_puesto")
+    return (
+        per_employee.join(months, "month", "left_semi")
+        .join(place, "id_empleado", "left")
+        .groupBy("id_departamento", F.floor(F.col("month") / 12).cast("int").alias("anio"), (F.col("month") % 12 + 1).alias("mes"))
+        .agg(*(F.sum(v).cast(_TOTAL).alias(name) for name, v in parts.items()))
+    )
+
+
+def payroll_run(
+    nomina: DataFrame, asistencia: DataFrame, empleados: DataFrame, month: dt.date, calculated_at: dt.datetime
+) -> DataFrame:
+    """The payroll table after computing the pay of ``month`` (its first day).
+
+    Active employees hired by the end of the month get their draft row computed, or a new
+    row if they have none. Rows already calculated or paid stay as they are, so a second
+    run changes nothing. Overtime is paid at one and a half times the hour, of which a
+    month has 240. Products are rounded once, half-up, to cents; NULL amounts count as 0.
+    """
+    spec, end = table("nomina"), F.last_day(F.lit(month))
+    own_month = (F.col("anio") == month.year) & (F.col("mes") == month.month)
+    worked = asistencia.where((F.col("fecha") >= F.lit(month)) & (F.col("fecha") <= end)).groupBy("id_empleado").agg(
+        F.count_if(F.col("estado").isin("presente", "tardanza")).cast("int").alias("_days"),
+        F.sum("horas_trabajadas").alias("_hours"), F.sum("horas_extra").alias("_extra"),
+    )
+    due = empleados.where((F.col("estado") == "activo") & (F.col("fecha_ingreso") <= end)).select(
+        "id_empleado", F.col("salario_base").alias("_salary"),
+        F.coalesce("bonificacion_decreto", F.lit(STATUTORY_BONUS)).alias("_bonus"),
+    ).join(worked, "id_empleado", "left")
+
+    rows = nomina.where(own_month).join(due, "id_empleado", "full_outer")
+    is_due, is_new = F.col("_salary").isNotNull(), F.col("id_nomina").isNull()
+    rows = rows.withColumn("_compute", is_due & (is_new | F.coalesce(F.col("estado") == "borrador", F.lit(False))))
+    zero = F.lit(0).cast("decimal(10,2)")
+    amount = lambda c: F.coalesce(F.col(c), zero)
+    extra = F.coalesce(F.col("_extra"), zero).cast("decimal(6,2)")
+    overtime = to_cents((extra * F.col("_salary")).cast("decimal(25,9)") / F.lit(160).cast("decimal(3,0)"))
+    igss = rate_of(F.col("_salary") + F.col("_bonus"), IGSS_EMPLOYEE_RATE)
+    earned = F.col("_salary") + F.col("_bonus") + overtime + amount("comisiones") + amount("bonos_adicionales")
+    withheld = igss + amount("isr") + amount("otras_deducciones")
+    computed = {
+        "mes": F.lit(month.month), "anio": F.lit(month.year), "dias_trabajados": F.coalesce("_days", F.lit(0)),
+        "horas_trabajadas": F.coalesce(F.col("_hours"), zero), "horas_extra": extra, "salario_ordinario": F.col("_salary"),
+        "bonificacion_decreto": F.col("_bonus"), "horas_extra_pago": overtime, "total_ingresos": earned, "igss_empleado": igss,
+        "total_deducciones": withheld, "salario_liquido": earned - withheld, "estado": F.lit("calculado"), "fecha_calculo": F.lit(calculated_at),
+    }
+    for c in ("comisiones", "bonos_adicionales", "isr", "otras_deducciones", "igss_patronal", "irtra", "intecap"):
+        computed[c] = F.when(is_new, zero).otherwise(F.col(c))
+    after = rows.select(*(
+        F.when(F.col("_compute"), computed.get(c, F.col(c)).cast(kind)).otherwise(F.col(c)).alias(c) for c, kind in spec.columns
+    ))
+    highest = nomina.agg(F.max("id_nomina")).first()[0] or 0
+    new = consecutive_ids(after.where("id_nomina IS NULL").drop("id_nomina"), [F.col("id_empleado")], highest, "id_nomina")
+    others = nomina.where(~F.coalesce(own_month, F.lit(False)))
+    return others.unionByName(after.where("id_nomina IS NOT NULL")).unionByName(new).select(*spec.column_names)

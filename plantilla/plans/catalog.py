@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantilla.operators import accounts, attendance, changes, payroll
 from plantilla.operators.sql_surface import register_sql as register_views
 from plantilla.schema import STORED_TABLES, table
 from plantilla.session import tables_root
@@ -48,27 +49,33 @@ def bulk_load(spark: SparkSession, location: str, now: dt.datetime = LOAD_TIME)
 
 
 def write_snapshot(spark: SparkSession, location: str, output_root: str | None = None) -> DataFrame:
-    """Write the attendance, employee, account and bonus tables as new
-    versions of ``<table>_snapshot`` and check the round trip: per table the version written, its
-    rows as read back and the rows that differ from the source (0)."""
+    """Change four tables, write each as a new version of ``<table>_snapshot`` and report
+    what the version changed: rows, rows added and rows with other values.
+
+    Attendance takes in its posts, employees their deactivations, accounts their last
+    logins, and the bonus table the year's bonuses.
+    """
     root = output_root or tables_root(spark)
     t = Tables(spark, location)
+    off = F.struct(F.lit("inactivo").alias("estado"))
+    gone = changes.deactivation_ids(t.employee_requests).withColumn("_off", off)
+    last_logins = accounts.record_last_login(t.login_attempts, t.usuarios, t.roles)
+    after = {
+        "asistencia": attendance.attendance_capture(t.attendance_submissions, t.asistencia, t.empleados),
+        "empleados": t.empleados.join(gone, "id_empleado", "left").withColumn("estado", F.coalesce("_off.estado", "estado")).drop("_off"),
+        "usuarios": t.usuarios.drop("fecha_ultimo_login").join(last_logins, "id_usuario"),
+        "bono_14": payroll.merge_annual_bonus(t.bono_14, payroll.annual_bonus(t.empleados, t.nomina, AS_OF.year), AS_OF),
+    }
     parts = []
-    for name in ("asistencia", "empleados", "usuarios", "bono_14"):
-        source = t[name]
-        path = write_version(source, root, f"{name}_snapshot", schema_name=name)
-        version = int(path.rpartition("=")[2])
-        back = spark.read.parquet(path).select(*table(name).column_names)
-        diff = source.exceptAll(back).unionByName(back.exceptAll(source))
-        flags = back.select(F.lit(1).alias("r"), F.lit(0).alias("d")).unionByName(
-            diff.select(F.lit(0).alias("r"), F.lit(1).alias("d"))
-        )
-        parts.append(
-            flags.agg(
-                F.coalesce(F.sum("r"), F.lit(0)).cast("long").alias("filas"),
-                F.coalesce(F.sum("d"), F.lit(0)).cast("long").alias("diferencias"),
-            ).select(F.lit(name).alias("tabla"), F.lit(version).alias("version"), "filas", "diferencias")
-        )
+    for name, changed in after.items():
+        spec = table(name)
+        path = write_version(changed, root, f"{name}_snapshot", schema_name=name)
+        mark = lambda df, side: df.select(spec.key, F.xxhash64(*spec.column_names).alias(side))
+        sides = mark(spark.read.parquet(path), "_new").join(mark(t[name], "_old"), spec.key, "left")
+        parts.append(sides.agg(
+            F.count(F.lit(1)).alias("filas"), F.count_if(F.col("_old").isNull()).alias("agregadas"),
+            F.count_if(F.col("_old") != F.col("_new")).alias("cambiadas"),
+        ).select(F.lit(name).alias("tabla"), F.lit(int(path.rpartition("=")[2])).alias("version"), "*"))
     return reduce(DataFrame.unionByName, parts)
 
 

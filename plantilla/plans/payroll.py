@@ -7,12 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from plantilla.operators import payroll as ops
+from plantilla.plans.attendance import attendance_capture
 from plantilla.session import tables_root
 from plantilla.sources.snapshots import write_snapshot
 from plantilla.sources.tables import Tables
 
 AS_OF = dt.date(2024, 6, 30)
 BONUS_YEAR = 2024
+PAYROLL_MONTH = dt.date(2024, 6, 1)
+CALCULATED_AT = dt.datetime(2024, 6, 30, 18, 0)
 
 
 def service_years(spark: SparkSession, location: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -78,6 +81,23 @@ def payroll_cost_by_department(spark: SparkSession, location: str) -> DataFrame:
     return ops.payroll_cost_by_department(t.nomina, t.empleados, t.puestos)
 
 
+def payroll_bridge(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return ops.payroll_bridge(t.nomina, t.empleados, t.puestos)
+
+
+def payroll_run(
+    spark: SparkSession, location: str, month: dt.date = PAYROLL_MONTH,
+    calculated_at: dt.datetime = CALCULATED_AT, output_root: str | None = None,
+) -> DataFrame:
+    """Take in the attendance posts (which writes the refused ones and the new attendance),
+    compute the month's pay and write the payroll table. Returns it as written."""
+    t = Tables(spark, location)
+    attendance = attendance_capture(spark, location, output_root)
+    after = ops.payroll_run(t.nomina, attendance, t.empleados, month, calculated_at)
+    return spark.read.parquet(write_snapshot(after, output_root or tables_root(spark), "nomina", schema_name="nomina"))
+
+
 def overtime_by_employee_month(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return ops.overtime_by_employee_month(t.asistencia, t.nomina)

@@ -8,7 +8,9 @@ and the web UI stays off for batch runs.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -65,3 +67,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_folder(spark)}/checkpoints")
     return sc.getCheckpointDir()
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """``df`` written among the session's checkpoints and read back, so that its size and files are known."""
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
