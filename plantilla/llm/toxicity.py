@@ -38,7 +38,7 @@ SAMPLE_DOCUMENTS = 2000
 FALSE_ALARM = 10
 
 _WORD = re.compile(r"[^\W\d_]+")
-_REMEMBERED = 100_000
+_REMEMBERED = 300_000
 
 
 def word_ngrams(word: Column) -> Column:
