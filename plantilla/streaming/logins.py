@@ -36,7 +36,7 @@ STATE_COLUMNS = ["id_usuario", "intentos_fallidos", "bloqueado", "fecha_ultimo_l
 # What an attempt needs of an account, and what it changes.
 ACCOUNT_COLUMNS = [*STATE_COLUMNS, "username", "estado", "fecha_modificacion"]
 BUCKET = "_bucket"
-BUCKETS = 256
+BUCKETS = 64
 
 
 def account_table(spark: SparkSession, root: str) -> PartedTable:
