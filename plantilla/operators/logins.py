@@ -22,11 +22,12 @@ while there has been no success). The account locks at its first failure whose
 counter reaches ``lock_after``; every later attempt is locked out.
 
 Scale notes: one busy shared account can hold a large share of all attempts.
-The scan therefore never puts one account in one task: attempts are cut into
-chunks of at most ``chunk`` consecutive sequence numbers, running counts are
-taken inside each chunk, and the chunk totals are prefix-summed per account
-(one row per chunk). All joins back to the attempts are on
-``(account, chunk)``, whose groups are bounded by the chunk size.
+The scan therefore never puts one name in one task: attempts are cut into
+chunks of at most ``chunk`` consecutive sequence numbers, and the feed is
+shuffled by name and chunk. A first pass over three columns sums up each chunk
+in one row. Accounts are matched to these rows, and running totals over them
+give the counter with which each chunk starts and where its account locks. A
+second pass over the feed joins that row to the chunk and labels its attempts.
 """
 
 from __future__ import annotations
@@ -35,7 +36,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantilla.functions.text import fold
-from plantilla.session import checkpoint_dir
 
 NOT_FOUND = "Usuario no encontrado"
 AMBIGUOUS = "error"
@@ -48,11 +48,6 @@ LOCK_AFTER = 4
 CHUNK = 1 << 16
 
 
-def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """The feed may deliver an attempt twice (same ``seq``, same row); keep one."""
-    return attempts.dropDuplicates(["seq"])
-
-
 def accounts_by_name(usuarios: DataFrame) -> DataFrame:
     """One row per folded username: how many accounts carry it and, when
     exactly one does, that account's id, status, counter and lock flag."""
@@ -65,55 +60,57 @@ def accounts_by_name(usuarios: DataFrame) -> DataFrame:
     )
 
 
-def _chunk(seq: Column, size: int) -> Column:
-    return ((seq - F.pmod(seq, F.lit(size))) / F.lit(size)).cast("long")
+def _in_chunks(attempts: DataFrame, chunk: int) -> DataFrame:
+    """Distinct attempts with their folded name, chunk and running counts within the chunk.
+
+    The feed may deliver an attempt twice (same ``seq``, same row); one is kept.
+    ``_fails`` counts the failures since the last success, ``_fresh`` says that the
+    chunk had no success yet. One shuffle serves all steps.
+    """
+    number = F.floor(F.col("seq") / F.lit(chunk)).cast("long")
+    keys = ["_name", "_chunk"]
+    rows = attempts.withColumn("_name", fold("username")).withColumn("_chunk", number).repartition(*keys)
+    rows = rows.dropDuplicates([*keys, "seq"]).withColumn("_ok", F.coalesce(F.col("credential_ok"), F.lit(False)))
+    so_far = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_all_fails", F.count(F.when(~F.col("_ok"), 1)).over(so_far))
+    rows = rows.withColumn("_at_success", F.max(F.when(F.col("_ok"), F.col("_all_fails"))).over(so_far))
+    return rows.withColumn("_fresh", F.col("_at_success").isNull()).withColumn(
+        "_fails", F.col("_all_fails") - F.coalesce(F.col("_at_success"), F.lit(0))
+    )
 
 
-def lockout_scan(rows: DataFrame, lock_after: int = LOCK_AFTER, chunk: int = CHUNK) -> DataFrame:
-    """Run the counter/lock rule over attempts of active, unlocked accounts.
+def _chunk_states(rows: DataFrame, usuarios: DataFrame, lock_after: int) -> DataFrame:
+    """One row per name and chunk: the account, the counter ``_start`` before the chunk, and
+    where (``_lock_seq``) and with what counter (``_lock_count``) the account locks, if it does.
 
-    ``rows`` has ``_acct``, ``seq``, ``_ok`` (the credential matched) and
-    ``_c0`` (stored counter, NULL read as 0). Adds ``_streak`` (the counter
-    after a failure), ``_lock_seq`` and ``_lock_count`` (where and with what
-    counter the account locks, NULL when it never does).
+    A chunk that starts with counter ``c`` locks at its failure number ``lock_after - c``
+    (at the first if that is less) when no success comes before it, else where
+    ``lock_after`` failures follow a success.
     """
-    r = rows.withColumn("_chunk", _chunk(F.col("seq"), chunk)).withColumn(
-        "_s1", F.col("_ok").cast("int")
-    ).withColumn("_f1", 1 - F.col("_s1"))
-    local = Window.partitionBy("_acct", "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    r = r.withColumn("_ls", F.sum("_s1").over(local)).withColumn("_lf", F.sum("_f1").over(local))
-    r = r.withColumn("_lg", F.max(F.when(F.col("_ok"), F.col("_lf"))).over(local))
-    # The attempts with their in-chunk counts feed three branches (chunk
-    # totals, the join back and the lock search); materialize them once.
-    checkpoint_dir(r.sparkSession)
-    r = r.checkpoint(eager=True)
-
-    chunks = r.groupBy("_acct", "_chunk").agg(
-        F.sum("_s1").alias("_cs"), F.sum("_f1").alias("_cf"), F.max(F.when(F.col("_ok"), F.col("_lf"))).alias("_cg")
-    )
-    before = Window.partitionBy("_acct").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_S", F.coalesce(F.sum("_cs").over(before), F.lit(0))).withColumn(
-        "_F", F.coalesce(F.sum("_cf").over(before), F.lit(0))
+    failed = ~F.col("_ok")
+    leading = [F.min(F.when(failed & F.col("_fresh") & (F.col("_fails") == n), F.col("seq"))) for n in range(1, lock_after + 1)]
+    chunks = rows.groupBy("_name", "_chunk").agg(
+        F.max_by("_fails", "seq").alias("_tail"),
+        F.bool_and("_fresh").alias("_no_success"),
+        F.array(*leading).alias("_leading"),
+        F.min(F.when(failed & ~F.col("_fresh") & (F.col("_fails") >= lock_after), F.col("seq"))).alias("_inner"),
     )
-    chunks = chunks.withColumn("_G", F.max(F.col("_F") + F.col("_cg")).over(before)).select(
-        "_acct", "_chunk", "_S", "_F", "_G"
-    )
-
-    r = r.join(chunks, ["_acct", "_chunk"])
-    successes = F.col("_S") + F.col("_ls")
-    failures = F.col("_F") + F.col("_lf")
-    at_last_success = F.greatest(F.col("_G"), F.col("_F") + F.col("_lg"))
-    streak = failures - F.coalesce(at_last_success, F.lit(0)) + F.when(successes == 0, F.col("_c0")).otherwise(0)
-    r = r.withColumn("_streak", F.when(~F.col("_ok"), streak).cast("int"))
-
-    locks = (
-        r.filter(F.col("_streak") >= lock_after)
-        .groupBy("_acct")
-        .agg(F.min("seq").alias("_lock_seq"), F.min_by("_streak", "seq").alias("_lock_count"))
+    chunks = chunks.join(accounts_by_name(usuarios), "_name", "left")
+    before = Window.partitionBy("_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # Tails add up from the last chunk with a success on; the stored counter counts until there is one.
+    chunks = chunks.withColumn("_sum", F.coalesce(F.sum("_tail").over(before), F.lit(0)))
+    chunks = chunks.withColumn("_reset", F.max(F.when(~F.col("_no_success"), F.col("_sum"))).over(before))
+    stored = F.coalesce(F.col("_stored_count"), F.lit(0))
+    chunks = chunks.withColumn("_start", F.col("_sum") - F.coalesce(F.col("_reset"), -stored))
+    needed = F.greatest(F.lit(lock_after) - F.col("_start"), F.lit(1)).cast("int")
+    early = F.when(needed <= lock_after, F.get("_leading", needed - 1))
+    lock = F.when(early.isNotNull(), F.struct(early.alias("seq"), (F.col("_start") + needed).alias("n"))).when(
+        F.col("_inner").isNotNull(), F.struct(F.col("_inner").alias("seq"), F.lit(lock_after).cast("long").alias("n"))
     )
-    lock_by_chunk = chunks.select("_acct", "_chunk").join(locks, "_acct")
-    return r.join(lock_by_chunk, ["_acct", "_chunk"], "left").drop(
-        "_chunk", "_s1", "_f1", "_ls", "_lf", "_lg", "_S", "_F", "_G"
+    first = F.min(lock).over(Window.partitionBy("_name"))
+    return chunks.withColumn("_lock", first).select(
+        "_name", "_chunk", "_matches", "_id", "_estado", "_stored_count", "_stored_lock", "_start",
+        F.col("_lock.seq").alias("_lock_seq"), F.col("_lock.n").alias("_lock_count"),
     )
 
 
@@ -125,59 +122,37 @@ def classify_attempts(
     Columns: seq, username, credential_ok, ts, ip_address, id_usuario,
     resultado, intentos_fallidos, bloqueado.
     """
-    a = distinct_attempts(attempts).withColumn("_name", fold("username"))
-    matched = a.join(accounts_by_name(usuarios), "_name", "left")
+    narrow = _in_chunks(attempts.select("seq", "username", "credential_ok"), chunk)
+    states = _chunk_states(narrow, usuarios, lock_after)
+    columns = ["seq", "username", "credential_ok", "ts", "ip_address"]
+    rows = _in_chunks(attempts.select(*columns), chunk).join(states, ["_name", "_chunk"], "left")
+
     matches = F.coalesce(F.col("_matches"), F.lit(0))
     stored_count = F.coalesce(F.col("_stored_count"), F.lit(0))
     stored_lock = F.coalesce(F.col("_stored_lock"), F.lit(False))
-    kind = (
-        F.when(F.col("username").isNull() | (matches == 0), F.lit(NOT_FOUND))
+    fixed = (
+        F.when(matches == 0, F.lit(NOT_FOUND))
         .when(matches > 1, F.lit(AMBIGUOUS))
         .when(F.col("_estado").isNull() | (F.col("_estado") != "activo"), F.lit(INACTIVE))
         .when(stored_lock, F.lit(LOCKED))
     )
-    matched = matched.withColumn("_kind", kind).withColumn("_c0", stored_count)
-    # Both branches below read the de-duplicated, matched attempts; cut the
-    # lineage so the feed is de-duplicated and matched once.
-    checkpoint_dir(matched.sparkSession)
-    matched = matched.checkpoint(eager=True)
-    columns = ["seq", "username", "credential_ok", "ts", "ip_address"]
-
-    fixed = matched.filter(F.col("_kind").isNotNull()).select(
-        *columns,
-        F.when(matches == 1, F.col("_id")).alias("id_usuario"),
-        F.col("_kind").alias("resultado"),
-        F.when(matches == 1, stored_count).cast("int").alias("intentos_fallidos"),
-        F.when(matches == 1, stored_lock).alias("bloqueado"),
-    )
-
-    scanned = lockout_scan(
-        matched.filter(F.col("_kind").isNull()).select(
-            *columns,
-            F.col("_id").alias("_acct"),
-            F.coalesce(F.col("credential_ok"), F.lit(False)).alias("_ok"),
-            "_c0",
-        ),
-        lock_after,
-        chunk,
+    locked = F.coalesce(F.col("seq") >= F.col("_lock_seq"), F.lit(False))
+    after_lock = F.coalesce(F.col("seq") > F.col("_lock_seq"), F.lit(False))
+    label = F.when(after_lock, LOCKED).when(F.col("_ok"), SUCCESS).otherwise(WRONG_PASSWORD)
+    counter = (
+        F.when(F.col("_fixed").isNotNull(), stored_count)
+        .when(after_lock, F.col("_lock_count"))
+        .when(F.col("_ok"), 0)
+        .otherwise(F.col("_fails") + F.when(F.col("_fresh"), F.col("_start")).otherwise(0))
     )
-    after_lock = F.col("_lock_seq").isNotNull() & (F.col("seq") > F.col("_lock_seq"))
-    at_lock = F.col("_lock_seq").isNotNull() & (F.col("seq") == F.col("_lock_seq"))
-    labelled = scanned.select(
+    one = matches == 1
+    return rows.withColumn("_fixed", fixed).select(
         *columns,
-        F.col("_acct").alias("id_usuario"),
-        F.when(after_lock, F.lit(LOCKED))
-        .when(F.col("_ok"), F.lit(SUCCESS))
-        .otherwise(F.lit(WRONG_PASSWORD))
-        .alias("resultado"),
-        F.when(after_lock, F.col("_lock_count"))
-        .when(F.col("_ok"), F.lit(0))
-        .otherwise(F.col("_streak"))
-        .cast("int")
-        .alias("intentos_fallidos"),
-        (after_lock | at_lock).alias("bloqueado"),
+        F.when(one, F.col("_id")).alias("id_usuario"),
+        F.coalesce(F.col("_fixed"), label).alias("resultado"),
+        F.when(one, counter).cast("int").alias("intentos_fallidos"),
+        F.when(one, F.when(F.col("_fixed").isNotNull(), stored_lock).otherwise(locked)).alias("bloqueado"),
     )
-    return fixed.unionByName(labelled)
 
 
 def classify_login_attempts(

@@ -276,3 +276,32 @@ def attendance_hours_quantiles(
             F.col("q")[0].alias("mediana"), F.col("q")[1].alias("p90"),
         )
     )
+
+
+def state_by_department(empleados: DataFrame, puestos: DataFrame, usuarios: DataFrame, asistencia: DataFrame) -> DataFrame:
+    """Employees, their accounts and their attendance per department.
+
+    Employees without a known position, or whose position has no department, form
+    the group NULL. Accounts and attendance are summed per employee before they
+    meet the employees, and rows of unknown employees count nowhere.
+    """
+    accounts = usuarios.groupBy("id_empleado").agg(
+        F.count(F.lit(1)).alias("cuentas"), F.count_if(F.col("bloqueado")).alias("bloqueadas")
+    )
+    days = asistencia.groupBy("id_empleado").agg(
+        F.count(F.lit(1)).alias("dias_registrados"), F.sum("horas_trabajadas").alias("horas_trabajadas")
+    )
+    people = (
+        empleados.select("id_empleado", "id_puesto", "estado")
+        .join(accounts, "id_empleado", "left")
+        .join(days, "id_empleado", "left")
+        .join(puestos.select("id_puesto", "id_departamento"), "id_puesto", "left")
+    )
+    totals = ("cuentas", "bloqueadas", "dias_registrados")
+    hours = F.coalesce(F.sum("horas_trabajadas"), F.lit(0)).cast("decimal(26,2)")
+    return people.groupBy("id_departamento").agg(
+        F.count(F.lit(1)).alias("empleados"),
+        F.count_if(F.col("estado") == "activo").alias("activos"),
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in totals),
+        hours.alias("horas_trabajadas"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantilla.functions.ranking import ids_in_blocks
 from plantilla.operators import changes as ops
-from plantilla.operators import logins
+from plantilla.operators import logins, maintenance
 from plantilla.session import tables_root
 from plantilla.sources.snapshots import write_snapshot
 from plantilla.sources.tables import Tables
@@ -55,18 +55,21 @@ def account_provisioning(spark: SparkSession, location: str, output_root: str |
     refused requests with their message (``account_rejects``), one
     ``CREAR_USUARIO`` audit row per account (added to the log
     ``log_actividades``) and the new accounts (``accounts_after_provisioning``). Returns the new account table as written."""
-    root = output_root or tables_root(spark)
-    t = Tables(spark, location)
+    return provision_accounts(Tables(spark, location), output_root or tables_root(spark))
+
+
+def provision_accounts(t: Tables, root: str, name: str = "accounts_after_provisioning") -> DataFrame:
+    """``account_provisioning`` over given tables; the accounts become a version of ``name``."""
     decisions = ops.create_users_decisions(t.account_requests, t.usuarios, t.roles, t.empleados)
     decisions = decisions.select("seq", "username", "id_usuario", "resultado")
-    decided = spark.read.parquet(write_snapshot(decisions, root, "account_decisions"))
+    decided = t.spark.read.parquet(write_snapshot(decisions, root, "account_decisions"))
     full = ops.distinct_requests(t.account_requests).join(
         decided.select("seq", "id_usuario", "resultado"), "seq"
     )
     write_snapshot(full.filter(F.col("resultado") != ops.ACCOUNT_CREATED), root, "account_rejects")
     write_snapshot(ops.account_audit_rows(full), root, "log_actividades")
     new_table = t.usuarios.unionByName(ops.created_account_rows(full))
-    return spark.read.parquet(write_snapshot(new_table, root, "accounts_after_provisioning", schema_name="usuarios"))
+    return t.spark.read.parquet(write_snapshot(new_table, root, name, schema_name="usuarios"))
 
 
 def audit_log(spark: SparkSession, location: str) -> DataFrame:
@@ -92,10 +95,11 @@ def employee_maintenance(spark: SparkSession, location: str, output_root: str |
     """Apply every employee request in arrival order and persist: the
     decisions with refusal reasons (``employee_decisions``) and the new
     ``empleados``. Returns the new employee table as written."""
-    from plantilla.operators import maintenance
+    return maintain_employees(Tables(spark, location), output_root or tables_root(spark))
 
-    root = output_root or tables_root(spark)
-    t = Tables(spark, location)
+
+def maintain_employees(t: Tables, root: str) -> DataFrame:
+    """``employee_maintenance`` over given tables."""
     new_table, decisions = maintenance.employee_maintenance(t.employee_requests, t.empleados, t.puestos)
     write_snapshot(decisions, root, "employee_decisions")
-    return spark.read.parquet(write_snapshot(new_table, root, "empleados", schema_name="empleados"))
+    return t.spark.read.parquet(write_snapshot(new_table, root, "empleados", schema_name="empleados"))

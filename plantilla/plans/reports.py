@@ -90,3 +90,8 @@ def count_pending_leave(spark: SparkSession, location: str) -> DataFrame:
 
 def count_current_vacations(spark: SparkSession, location: str) -> DataFrame:
     return ops.count_current_vacations(Tables(spark, location).vacaciones)
+
+
+def state_by_department(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return ops.state_by_department(t.empleados, t.puestos, t.usuarios, t.asistencia)

@@ -70,6 +70,12 @@ class Tables:
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = {}
 
+    def replaced(self, **frames: DataFrame) -> Tables:
+        """The same tables, with some of them as a job left them."""
+        after = Tables(self.spark, self.location, self.fmt)
+        after._frames = self._frames | frames
+        return after
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
