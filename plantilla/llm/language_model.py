@@ -29,7 +29,11 @@ from pyspark.sql.types import StructType
 from plantilla.llm.batches import runs
 from plantilla.llm.storage import written
 
+# A block has at most so many rows and about so much text, or one longer text; a part of the
+# key space, the n-grams of about so much text.
 BLOCK_ROWS = 2048
+BLOCK_BYTES = 1 << 24
+PART_BYTES = 1 << 25
 RUN_BYTES = 500_000
 BUCKETS = 40
 STEPS_PER_DOUBLING = 4
@@ -156,6 +160,7 @@ def send_counts(docs: DataFrame, bits: int) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.take(np.argsort(batch.column("_block").to_numpy(), kind="stable"))
             blocks = batch.column("_block").to_numpy()
             edges = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1).tolist(), len(blocks)]
             for start, stop in zip(edges, edges[1:]):
@@ -298,14 +303,20 @@ def tune(docs: DataFrame, totals: DataFrame, bits: int, n_words: int, n_distinct
     return learn_weights(bucket, share(after), share(single), n)
 
 
-def in_blocks(docs: DataFrame) -> DataFrame:
-    """``docs`` with the block of each row; rows that come from no file are written first."""
+def in_blocks(docs: DataFrame, text_column: str) -> DataFrame:
+    """``docs`` with the block of each row; rows that come from no file are written first.
+
+    Blocks are neighbouring rows of one size class. Each class has texts twice as long
+    as the one before, and half as many of them in a block.
+    """
     try:
         docs.select("_metadata.row_index")
     except AnalysisException:
         docs = written(docs, "texts")
-    number = F.floor(F.col("_metadata.row_index") / BLOCK_ROWS)
-    return docs.withColumn("_block", F.xxhash64("_metadata.file_path", number))
+    size = F.greatest(F.octet_length(text_column), F.lit(1)) * BLOCK_ROWS / BLOCK_BYTES
+    rows = F.greatest(F.lit(1), F.floor(BLOCK_ROWS / F.pow(2.0, F.greatest(F.ceil(F.log2(size)), F.lit(0)))))
+    number = F.floor(F.col("_metadata.row_index") / rows)
+    return docs.withColumn("_block", F.xxhash64("_metadata.file_path", rows, number))
 
 
 def score_texts(docs: DataFrame, learn: Column, set_aside: Column, text_column: str = "text") -> DataFrame:
@@ -320,14 +331,14 @@ def score_texts(docs: DataFrame, learn: Column, set_aside: Column, text_column:
     """
     added = StructType.fromDDL("n_tokens long, n_known long, train_tokens long, base_score double, score double")
     kept = [c for c in docs.columns if c.lower() not in {text_column.lower(), *added.names}]
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min(max(1, (parts - 1).bit_length()), _PART_BITS)
-    blocks = in_blocks(docs).select(
+    blocks = in_blocks(docs, text_column).select(
         *kept, F.col(text_column).alias("_text"), "_block",
         F.coalesce(learn, F.lit(False)).alias("_learn"),
         F.coalesce(learn & set_aside, F.lit(False)).alias("_tune"),
     )
     texts = blocks.select("_text", "_block", "_learn", "_tune")
+    n_bytes = texts.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
+    bits = min(max(1, (n_bytes // PART_BYTES).bit_length()), _PART_BITS)
     totals = written(add_up(send_counts(texts, bits)), "ngram-totals")
     sums = totals.where("block IS NULL").select(*(F.sum(F.col("sums")[i]) for i in range(4))).first()
     n_words, n_distinct, rest_words, rest_distinct = (s or 0 for s in sums)

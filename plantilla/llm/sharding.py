@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from plantilla.llm.batches import by_position
 from plantilla.llm.storage import written
 
 BITS = 4
-_TEXT_BYTES = 7
 
 
 def curve_index(cell: tuple[int, ...], bits: int = BITS) -> int:
@@ -44,33 +44,44 @@ def curve_index(cell: tuple[int, ...], bits: int = BITS) -> int:
     return code
 
 
-def as_numbers(df: DataFrame, dimensions: list[str]) -> dict[str, Column]:
-    """Each dimension as a number in the order of its values.
+def rows_before(files: DataFrame, rows: Column) -> DataFrame:
+    """For each ``_file``, named in the order of its rows, the sum of ``rows`` in the files before."""
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.groupBy("_file").agg(rows.alias("_rows"))
+    return files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+
 
-    A string counts by its first bytes after those that all its values share.
+def text_cuts(df: DataFrame, dimension: str, steps: int) -> list[str]:
+    """The values, at most ``steps``, at which a step of about equal row counts ends.
+
+    Distinct values are written in order with their counts, and running totals find
+    the value that each share of all rows falls on.
     """
-    texts = [d for d in dimensions if df.schema[d].dataType == StringType()]
-    numbers = {d: F.col(d).cast("double") for d in dimensions if d not in texts}
-    if texts:
-        ends = df.agg(*(f(d).alias(f"{name}_{i}") for i, d in enumerate(texts) for name, f in (("a", F.min), ("z", F.max)))).first()
-        for i, d in enumerate(texts):
-            first, last = (ends[f"{end}_{i}"] or "" for end in "az")
-            shared = next((k for k, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))
-            head = F.substring(F.encode(F.substring(F.col(d), shared + 1, _TEXT_BYTES), "UTF-8"), 1, _TEXT_BYTES)
-            numbers[d] = F.conv(F.rpad(F.hex(head), 2 * _TEXT_BYTES, "0"), 16, 10).cast("double")
-    return numbers
+    counts = df.select(F.col(dimension).alias("_value")).where("_value IS NOT NULL").groupBy("_value").agg(F.count("*").alias("_n"))
+    counts = written(counts.repartitionByRange("_value").sortWithinPartitions("_value"), "values")
+    counts = counts.select("*", F.col("_metadata.file_name").alias("_file"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    so_far = F.sum("_n").over(Window.partitionBy("_file").orderBy("_value"))
+    upto = counts.join(F.broadcast(rows_before(counts, F.sum("_n"))), "_file").withColumn("_upto", F.col("_before") + so_far)
+    ends = upto.where(f"_upto * {steps} div {max(total, 1)} > (_upto - _n) * {steps} div {max(total, 1)}")
+    return [r[0] for r in ends.select("_value").collect()]
 
 
 def on_curve(df: DataFrame, dimensions: list[str], bits: int = BITS) -> Column:
     """The place on the curve of each row of ``df``; null values take the lowest step."""
-    numbers = as_numbers(df, dimensions)
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.agg(*(F.percentile_approx(n, shares).alias(str(i)) for i, n in enumerate(numbers.values()))).first()
+    steps = 1 << bits
+    numbers = [d for d in dimensions if df.schema[d].dataType != StringType()]
+    cuts = {d: text_cuts(df, d, steps) for d in dimensions if d not in numbers}
+    if numbers:
+        shares = [i / steps for i in range(1, steps)]
+        found = df.agg(*(F.percentile_approx(F.col(d).cast("double"), shares) for d in numbers)).first()
+        cuts |= {d: set(values or []) for d, values in zip(numbers, found)}
     cell = F.lit(0)
-    for i, number in enumerate(numbers.values()):
-        step = sum(((number > c).cast("int") for c in sorted(set(cuts[str(i)] or []))), F.lit(0))
-        cell = cell * (1 << bits) + F.coalesce(step, F.lit(0))
-    places = [curve_index(c, bits) for c in product(range(1 << bits), repeat=len(dimensions))]
+    for d in dimensions:
+        value = F.col(d).cast("double") if d in numbers else F.col(d)
+        step = sum(((value > c).cast("int") for c in sorted(cuts[d])), F.lit(0))
+        cell = cell * steps + F.coalesce(step, F.lit(0))
+    places = [curve_index(c, bits) for c in product(range(steps), repeat=len(dimensions))]
     return F.get(F.split(F.lit(",".join(map(str, places))), ",").cast("array<int>"), cell)
 
 
@@ -82,19 +93,18 @@ def shard(df: DataFrame, dimensions: list[str], shards: int, id_column: str = "d
     order. Columns of these names are replaced. The rows are written in that
     order, and a row's rank is the rows in earlier files plus its place in its own.
     """
-    rows = df.drop("shard", "slot").withColumn("_curve", on_curve(df, dimensions))
-    order = ["_curve", id_column]
+    kept = [c for c in df.columns if c.lower() not in ("shard", "slot")]
+    names = [c.lower() for c in kept]
+    rows = df.select(*by_position(kept), on_curve(df, dimensions).alias("_curve"))
+    order = ["_curve", f"column_{names.index(id_column.lower())}"]
     sorted_rows = written(rows.repartitionByRange(*order).sortWithinPartitions(*order), "shards")
     placed = sorted_rows.select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_place")
     )
-    files = placed.groupBy("_file").agg(F.count("*").alias("_rows"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
     total = sorted_rows.count()
     return (
-        placed.join(F.broadcast(files), "_file")  # a row for each file
+        placed.join(F.broadcast(rows_before(placed, F.count("*"))), "_file")  # a row for each file
         .withColumn("shard", F.expr(f"int((_before + _place) * {shards} div {max(total, 1)})"))
         .withColumn("slot", F.expr(f"_before + _place - (shard * {total}L + {shards - 1}) div {shards}"))
-        .drop("_curve", "_file", "_place", "_before")
+        .select(*by_position(kept, back=True), "shard", "slot")
     )

@@ -110,6 +110,21 @@ def test_shards_are_even_and_hold_every_row(odd):
     assert sharding.shard(odd.limit(0), ["lang"], 4).count() == 0
 
 
+def test_long_names_with_a_common_start_take_different_steps(spark):
+    draw = random.Random(4)
+    names = [f"https://a-very-long-common-start.example/{c}" for c in "abcdefgh"] + [None]
+    rows = spark.createDataFrame([(i, draw.choice(names), -i) for i in range(900)], "doc_id long, source string, _curve int")
+    values = sorted(r.source for r in rows.collect() if r.source)
+    ends = {values[math.ceil(i * len(values) / 4) - 1] for i in range(1, 5)}
+    assert set(sharding.text_cuts(rows, "source", 4)) == ends
+    found = sharding.shard(rows, ["source"], 9).collect()
+    assert all(r["_curve"] == -r["doc_id"] for r in found)
+    held = defaultdict(set)
+    for r in found:
+        held[r["shard"]].add(r["source"])
+    assert max(map(len, held.values())) <= 3  # a filter on one source skips most shards
+
+
 def test_winnowing_picks_the_rightmost_least_hash_of_each_window():
     draw = random.Random(1)
     for size in (1, 5, 15, 16, 17, 39, 40, 200):
@@ -197,16 +212,40 @@ def test_mixture_scores_add_up_to_the_defined_base(spark, odd):
 def test_scores_do_not_depend_on_how_documents_lie_in_files(spark, scratch_dir, monkeypatch):
     draw = random.Random(7)
     word = lambda i: f"{'abcd'[i // 60]}{int(draw.expovariate(0.1 + i // 60))}"  # neighbours share a vocabulary
-    rows = [(i, " ".join(word(i) for _ in range(40))) for i in range(240)]
+    rows = [(i, " ".join(word(i) for _ in range(300 if i % 9 == 0 else 40))) for i in range(240)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     scores = []
-    for name, block_rows in (("whole", 2048), ("cut", 8)):
-        monkeypatch.setattr(language_model, "BLOCK_ROWS", block_rows)
+    for name, block_rows, block_bytes, part_bytes in (("whole", 2048, 1 << 24, 1 << 25), ("cut", 8, 1 << 24, 4000), ("sized", 64, 10_000, 9000)):
+        for limit, value in (("BLOCK_ROWS", block_rows), ("BLOCK_BYTES", block_bytes), ("PART_BYTES", part_bytes)):
+            monkeypatch.setattr(language_model, limit, value)
         docs.write.parquet(f"{scratch_dir}/{name}")
         stored = spark.read.parquet(f"{scratch_dir}/{name}")
         found = language_model.score_texts(stored, F.col("doc_id") % 7 != 2, F.col("doc_id") % 7 == 3).collect()
         scores.append([r["score"] for r in sorted(found, key=lambda r: r["doc_id"])])
-    assert scores[0] == pytest.approx(scores[1], rel=1e-12)
+    assert scores[0] == pytest.approx(scores[1], rel=1e-12) and scores[0] == pytest.approx(scores[2], rel=1e-12)
+
+
+def test_scores_are_those_of_the_mixture_counted_one_by_one(odd, monkeypatch):
+    weights = language_model.Weights(np.append(0.0, np.linspace(0.2, 0.9, language_model.BUCKETS - 1)), 0.7)
+    monkeypatch.setattr(language_model, "learn_weights", lambda *cases: weights)
+    learned = F.coalesce(F.col("doc_id"), F.lit(0)) % 3 != 1
+    scored = language_model.score_texts(odd.drop("score"), learned, F.lit(True)).collect()
+    texts = {i: t for i, t in enumerate(ODD) if i != 5} | {None: ODD[5]}
+    tokens = {i: [None, *(t or "").encode().lower().split(), None] for i, t in texts.items()}
+    single, pairs = Counter(), Counter()
+    for i in [*texts, len(ODD) - 1]:  # the last row is there twice
+        if (i or 0) % 3 != 1:
+            single.update(tokens[i][1:])
+            pairs.update(zip(tokens[i], tokens[i][1:]))
+    total = sum(single.values())
+    for r in scored:
+        expected = 0
+        for before, word in zip(tokens[r["doc_id"]], tokens[r["doc_id"]][1:]):
+            seen = single[before]
+            pair = weights.pair[min(seen.bit_length(), language_model.BUCKETS - 1)]
+            rest = 0.7 * single[word] / total + 0.3 / (len(single) + 1)
+            expected += math.log10(pair * (pairs[before, word] / seen if seen else 0) + (1 - pair) * rest)
+        assert r["score"] == pytest.approx(expected)
 
 
 def test_weights_find_the_mixture_that_made_the_cases():
