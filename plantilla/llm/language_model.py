@@ -32,7 +32,7 @@ from plantilla.llm.storage import written
 # A block has at most so many rows and about so much text, or one longer text; a part of the
 # key space, the n-grams of about so much text.
 BLOCK_ROWS = 2048
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 26
 PART_BYTES = 1 << 25
 RUN_BYTES = 500_000
 BUCKETS = 40

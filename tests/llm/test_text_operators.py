@@ -215,7 +215,7 @@ def test_scores_do_not_depend_on_how_documents_lie_in_files(spark, scratch_dir,
     rows = [(i, " ".join(word(i) for _ in range(300 if i % 9 == 0 else 40))) for i in range(240)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     scores = []
-    for name, block_rows, block_bytes, part_bytes in (("whole", 2048, 1 << 24, 1 << 25), ("cut", 8, 1 << 24, 4000), ("sized", 64, 10_000, 9000)):
+    for name, block_rows, block_bytes, part_bytes in (("whole", 2048, 1 << 26, 1 << 25), ("cut", 8, 1 << 26, 4000), ("sized", 64, 10_000, 9000)):
         for limit, value in (("BLOCK_ROWS", block_rows), ("BLOCK_BYTES", block_bytes), ("PART_BYTES", part_bytes)):
             monkeypatch.setattr(language_model, limit, value)
         docs.write.parquet(f"{scratch_dir}/{name}")
