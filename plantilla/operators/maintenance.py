@@ -14,13 +14,17 @@ instead of one by one, with the table state ``E`` (who holds which code and
   decided, so ``E`` shows exactly the state it would see;
 - decidable requests never share a key, so a round decides all of them at
   once and applies the accepted ones to ``E``;
-- a creation whose code is held by an employee with no undecided earlier edit
-  is refused at once, so requests piling onto one hot code settle together;
+- a request whose code is held by another employee with no undecided earlier edit
+  is refused at once, so neither requests piling onto one hot code nor refused edits
+  piling onto one employee wait for each other;
+- edits of an employee whose creation was refused are refused at once too;
 - edits that leave their employee's code and ``dpi`` as they are change no key. All of
   them up to the employee's first edit that does are decided at once, so many edits of
   one employee take no more rounds than one.
 
-The earliest undecided request is always decidable, so the rounds end. Requests
+The earliest undecided request is always decidable, so the rounds end. ``E`` holds only
+the employees that the requests name or whose code or ``dpi`` they claim, so a round
+costs as much as the feed, not as the employee table. Requests
 that cannot change any key (invalid data, unknown employee, deactivations) are
 settled outside them.
 
@@ -76,6 +80,16 @@ def _events(requests: DataFrame, empleados: DataFrame, puestos: DataFrame) -> Da
     )
 
 
+def _concerned(state: DataFrame, pending: DataFrame) -> DataFrame:
+    """The rows of ``state`` that ``pending`` requests are about or whose code or ``dpi`` they claim."""
+    keys = {"_holder": "_target", "_code": "_code", "_dpi": "_dpi"}
+    marked = state
+    for key, claimed in keys.items():
+        named = pending.select(F.col(claimed).alias(key)).distinct().withColumn(f"_by{key}", F.lit(True))
+        marked = marked.join(named, key, "left")
+    return marked.filter(F.coalesce(*(f"_by{key}" for key in keys))).select(*keys)
+
+
 def _decide(events: DataFrame, state: DataFrame, new_ids: DataFrame) -> DataFrame:
     """``(seq, resultado)`` of every event, if creations get the ids ``new_ids``."""
     created = new_ids.select(F.col("seq").alias("_made"), F.col("_new_id").alias("_nid"))
@@ -93,6 +107,7 @@ def _decide(events: DataFrame, state: DataFrame, new_ids: DataFrame) -> DataFram
     ev = ev.select("seq", "accion", target.alias("_target"), "_code", "_dpi", "_pos_bad", settled.alias("_settled")).checkpoint()
     decided = [ev.filter(F.col("_settled").isNotNull()).select("seq", F.col("_settled").alias("resultado"))]
     pending = ev.filter(F.col("_settled").isNull()).drop("_settled")
+    state = _concerned(state, pending).checkpoint()
     while not pending.isEmpty():
         state, pending, now = _round(state, pending)
         if now.isEmpty():
@@ -156,31 +171,36 @@ def _round(state: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame,
     )
     is_edit = F.col("accion") == "editar"
 
-    # Creations refused at once: the code is held by an employee with no
-    # undecided earlier edit, so it stays held until the creation's turn.
+    # Requests refused at once: the code is held by another employee with no
+    # undecided earlier edit, so it stays held until the request's turn. An edit
+    # needs its employee first: one still to be created may yet be refused.
     first_edit = pending.filter(is_edit).groupBy(F.col("_target").alias("_code_holder")).agg(
         F.min("seq").alias("_first_edit")
     )
-    p = p.join(first_edit, "_code_holder", "left")
-    eager = F.coalesce(
-        (F.col("accion") == "crear")
+    awaited = pending.filter(F.col("accion") == "crear").select("_target", F.lit(True).alias("_awaited"))
+    p = p.join(first_edit, "_code_holder", "left").join(awaited, "_target", "left")
+    never_created = is_edit & F.col("_present").isNull() & F.col("_awaited").isNull()
+    eager = never_created | F.coalesce(
+        (~is_edit | F.col("_present"))
         & (F.col("_code_n") == 1)
+        & (F.col("_code_holder") != F.col("_target"))
         & (F.col("_first_edit").isNull() | (F.col("_first_edit") > F.col("seq"))),
         F.lit(False),
     )
 
     # Edits accepted at once: they keep the code and dpi that their employee alone holds,
-    # and so does every undecided edit of the employee before them.
+    # and so does every undecided edit of the employee before them that is not refused at once.
     keeps = F.coalesce(
         is_edit & (F.col("_code") == F.col("_old_code")) & (F.col("_dpi") == F.col("_old_dpi"))
         & (F.col("_code_n") == 1) & (F.col("_dpi_n") == 1),
         F.lit(False),
     )
     p = p.withColumn("_keeps", keeps)
-    first_move = p.filter(~F.col("_keeps")).groupBy("_target").agg(F.min("seq").alias("_first_move"))
+    p = p.withColumn("_eager", eager)
+    first_move = p.filter(~F.col("_keeps") & ~F.col("_eager")).groupBy("_target").agg(F.min("seq").alias("_first_move"))
     p = p.join(first_move, "_target", "left").withColumn(
         "_keeps", F.col("_keeps") & F.coalesce(F.col("seq") < F.col("_first_move"), F.lit(True))
-    ).withColumn("_eager", eager).checkpoint()
+    ).checkpoint()
 
     touched = p.filter(~F.col("_eager") & ~F.col("_keeps")).select(
         "seq",
@@ -219,7 +239,8 @@ def _round(state: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame,
         .otherwise(UPDATED)
     )
     now = p.join(ready, "seq", "left_semi").unionByName(p.filter("_keeps")).withColumn("resultado", verdict)
-    eager_rows = p.filter("_eager").withColumn("resultado", F.lit(DUPLICATE_CODE))
+    refusal = F.when(is_edit & F.col("_present").isNull(), UNKNOWN_ID).otherwise(DUPLICATE_CODE)
+    eager_rows = p.filter("_eager").withColumn("resultado", refusal)
     decided = now.unionByName(eager_rows).select(
         "seq", "_target", "_code", "_dpi", "_keeps", "resultado"
     ).checkpoint(eager=True)

@@ -182,3 +182,23 @@ def test_requests_reach_employees_that_the_feed_created(spark, monkeypatch):
     assert (rows[4].codigo_empleado, rows[4].estado) == ("C3", "inactivo")
     assert (rows[2].nombres, rows[2].fecha_modificacion.day) == ("N1", 16)  # the first edit with the last name
     assert len(rows) == 3 and len(rounds) <= 10
+
+
+def test_refused_edits_of_one_employee_share_a_round(spark, monkeypatch):
+    """Made-up feed: many edits of a stored and of a new employee claim codes that others hold."""
+    emps = frame(spark, "empleados", [
+        {"id_empleado": i, "codigo_empleado": f"E{i}", "dpi": str(i), "nombres": "N", "apellidos": "A"} for i in range(1, 21)
+    ])
+    form = {"nombres": "N", "apellidos": "A", "fecha_ingreso": "2024-01-02", "salario_base": "5000", "id_puesto": "1", "submitted_at": TS}
+    new = {"seq": 0, "accion": "crear", "codigo_empleado": "E21", "dpi": "21"} | form
+    edits = [
+        {"seq": i, "accion": "editar", "id_empleado": 1 if i % 2 else 21, "codigo_empleado": f"E{i}", "dpi": str(i)} | form
+        for i in range(2, 20)
+    ]
+    rounds = []
+    one_round = maintenance._round
+    monkeypatch.setattr(maintenance, "_round", lambda *a: rounds.append(1) or one_round(*a))
+    requests = frame(spark, "employee_requests", [new, *edits])
+    got = maintenance.maintenance_decisions(requests, emps, frame(spark, "puestos", [{"id_puesto": 1}]))
+    assert {r.seq: r.resultado for r in got.collect()} == {0: "creado"} | {e["seq"]: "codigo_duplicado" for e in edits}
+    assert len(rounds) <= 4  # the feed is decided twice, as it names a new id
